@@ -194,3 +194,31 @@ def orphan_keys(t: OrderTables, quarantine_dir: str | None = None) -> DataFrame:
     out_dir = quarantine_dir or fresh_work_dir(t.spark, "quarantine")
     quarantine_orphan_rows(t, out_dir)
     return orphan_key_list(t)
+
+
+def _audit_sql(fk: ForeignKey) -> str:
+    return f"""
+select '{fk.name}' as constraint_name,
+       (select count(*) from {fk.child}) as child_rows,
+       (select count(*) from {fk.child} where {fk.child_key} is null) as null_keys,
+       (select count(*) from {fk.child} c where c.{fk.child_key} is not null and not exists
+          (select 1 from {fk.parent} p where p.{fk.parent_key} = c.{fk.child_key})) as orphan_rows,
+       (select count(*) from (select {fk.parent_key} from {fk.parent} where {fk.parent_key} is not null
+          group by 1 having count(*) > 1)) as duplicate_parent_keys
+"""
+
+
+# DuckDB statements over the raw tables stating what each audit returns.
+FK_ORDERS_CUSTOMER_SQL = _audit_sql(FOREIGN_KEYS_BY_NAME["fk_orders_customer"])
+FK_ORDER_ITEMS_ORDER_SQL = _audit_sql(FOREIGN_KEYS_BY_NAME["fk_order_items_order"])
+FK_ORDER_ITEMS_PRODUCT_SQL = _audit_sql(FOREIGN_KEYS_BY_NAME["fk_order_items_product"])
+FK_ORDER_ITEMS_SELLER_SQL = _audit_sql(FOREIGN_KEYS_BY_NAME["fk_order_items_seller"])
+FK_ORDER_REVIEWS_ORDER_SQL = _audit_sql(FOREIGN_KEYS_BY_NAME["fk_order_reviews_order"])
+FK_PAYMENTS_ORDER_SQL = _audit_sql(FOREIGN_KEYS_BY_NAME["fk_payments_order"])
+
+ORPHAN_KEYS_SQL = " union all ".join(
+    f"""(select '{fk.name}' as constraint_name, c.{fk.child_key} as key_value, count(*) as child_rows
+    from {fk.child} c where c.{fk.child_key} is not null and not exists
+      (select 1 from {fk.parent} p where p.{fk.parent_key} = c.{fk.child_key}) group by 2)"""
+    for fk in FOREIGN_KEYS
+)

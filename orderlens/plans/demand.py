@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.expressions import daypart, month_start, pct2
+from orderlens.functions.sql_text import round_ratio_sql
 from orderlens.operators.ranking import asc_nulls_last, desc_nulls_last, top_k, with_share_of_total
 from orderlens.operators.relations import (
     city_orders,
@@ -231,3 +232,98 @@ def approx_customers_by_state(t: OrderTables, lg_config_k: int = 12) -> DataFram
         .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k)).alias("unique_customers_estimate"))
         .orderBy(F.col("unique_customers_estimate").desc(), asc_nulls_last("state"))
     )
+
+
+# DuckDB statements over the raw tables stating what some of these analyses return.
+ORDER_DATE_RANGE_SQL = """
+select min(order_purchase_timestamp) as first_order, max(order_purchase_timestamp) as last_order
+from order_headers
+"""
+
+GEOGRAPHIC_COVERAGE_SQL = """
+select count(distinct customer_city) as cities, count(distinct customer_state) as states
+from customers c
+where exists (select 1 from order_headers o where o.customer_id = c.customer_id)
+"""
+
+ORDERS_BY_YEAR_SQL = """
+select cast(year(order_purchase_timestamp) as int) as year, count(*) as orders_count
+from order_headers where order_purchase_timestamp is not null group by 1
+"""
+
+MONTHLY_SEASONALITY_SQL = """
+select strftime(order_purchase_timestamp, '%b') as month_name,
+       cast(month(order_purchase_timestamp) as int) as month_num, count(*) as orders_count
+from order_headers where order_purchase_timestamp is not null group by 1, 2
+"""
+
+ORDERS_BY_DAYPART_SQL = """
+select case when hour(order_purchase_timestamp) between 0 and 6 then 'Dawn'
+            when hour(order_purchase_timestamp) between 7 and 12 then 'Morning'
+            when hour(order_purchase_timestamp) between 13 and 18 then 'Afternoon'
+            else 'Night' end as daypart,
+       count(*) as orders_count
+from order_headers where order_purchase_timestamp is not null group by 1
+"""
+
+MONTHLY_ORDERS_BY_STATE_SQL = """
+select c.customer_state as state, cast(date_trunc('month', o.order_purchase_timestamp) as date) as month,
+       count(*) as orders_count
+from order_headers o join customers c on o.customer_id = c.customer_id
+where o.order_purchase_timestamp is not null group by 1, 2
+"""
+
+CUSTOMERS_BY_STATE_SQL = """
+select c.customer_state as state, count(distinct c.customer_id) as unique_customers
+from order_headers o join customers c on o.customer_id = c.customer_id group by 1
+"""
+
+REPEAT_PURCHASE_RATE_SQL = f"""
+select cast(sum(case when orders_cnt >= 2 then 1 else 0 end) as bigint) as repeat_customers,
+       count(*) as total_customers_with_orders,
+       {round_ratio_sql("100 * sum(case when orders_cnt >= 2 then 1 else 0 end)", "count(*)")} as repeat_rate_pct
+from (select customer_id, count(*) as orders_cnt from order_headers group by 1)
+"""
+
+REPEAT_PURCHASE_RATE_BY_PERSON_SQL = f"""
+select count(*) as persons, count(*) filter (where n >= 2) as repeat_persons,
+       {round_ratio_sql("100 * count(*) filter (where n >= 2)", "count(*)")} as repeat_rate_pct
+from (select c.customer_unique_id, count(*) as n
+      from order_headers o join customers c on o.customer_id = c.customer_id group by 1)
+"""
+
+TOP_CITIES_SQL = f"""
+with g as (
+  select c.customer_city as city, c.customer_state as state, count(*) as orders_count
+  from order_headers o join customers c on o.customer_id = c.customer_id
+  where o.order_purchase_timestamp is not null group by 1, 2)
+select city, state, orders_count,
+       {round_ratio_sql("100 * orders_count", "(select sum(orders_count) from g)")} as orders_share_pct
+from g order by orders_count desc, city asc nulls last, state asc nulls last limit 10
+"""
+
+BASKET_SIZE_DISTRIBUTION_SQL = """
+select cast(coalesce(n, 0) as bigint) as basket_size, count(*) as orders
+from order_headers o left join (select order_id, count(*) as n from order_items group by 1) i using (order_id)
+group by 1
+"""
+
+CITY_ORDERS_SQL = """
+select c.customer_city as city, c.customer_state as state, count(*) as orders_count
+from order_headers o join customers c on o.customer_id = c.customer_id
+where o.order_purchase_timestamp is not null group by 1, 2
+"""
+
+CUSTOMER_ORDERS_SQL = "select customer_id, count(*) as orders_cnt from order_headers group by 1"
+
+FIRST_PURCHASE_COHORTS_SQL = """
+with pm as (
+  select distinct c.customer_unique_id as p, cast(date_trunc('month', o.order_purchase_timestamp) as date) as m
+  from order_headers o join customers c on o.customer_id = c.customer_id
+  where o.order_purchase_timestamp is not null),
+co as (select p, min(m) as cohort_month from pm group by 1),
+sz as (select cohort_month, count(*) as cohort_size from co group by 1)
+select co.cohort_month, cast(date_diff('month', co.cohort_month, pm.m) as int) as month_offset,
+       count(*) as active_persons, any_value(sz.cohort_size) as cohort_size
+from pm join co using (p) join sz using (cohort_month) group by 1, 2
+"""

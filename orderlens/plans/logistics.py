@@ -13,6 +13,7 @@ from orderlens.functions.expressions import (
     pct2,
     seconds_to_days,
 )
+from orderlens.functions.sql_text import round_days_sql, round_ratio_sql, micros_between_sql
 from orderlens.operators.ranking import (
     asc_nulls_last,
     desc_nulls_first,
@@ -254,3 +255,112 @@ def approx_delivery_quantiles_by_state(t: OrderTables, accuracy: int = 1000) ->
         .select("state", "orders", F.col("p")[0].alias("p50_days"), F.col("p")[1].alias("p90_days"))
         .orderBy(asc_nulls_last("state"))
     )
+
+
+# DuckDB statements over the raw tables stating what some of these analyses return.
+FREIGHT_BY_STATE_SQL = f"""
+select c.customer_state as state, cast(sum(f.v) as decimal(18,2)) as total_freight,
+       {round_ratio_sql("sum(f.v)", "count(f.v)")} as avg_freight
+from (select order_id, sum(freight_value) as v from order_items group by 1) f
+join order_headers o using (order_id) join customers c on o.customer_id = c.customer_id
+group by 1
+"""
+
+FREIGHT_EXTREMES_SQL = f"""
+with m as (
+  select c.customer_state as state, {round_ratio_sql("sum(f.v)", "count(f.v)")} as avg_freight
+  from (select order_id, sum(freight_value) as v from order_items group by 1) f
+  join order_headers o using (order_id) join customers c on o.customer_id = c.customer_id group by 1)
+(select 'highest' as kind, state, avg_freight from m order by avg_freight desc nulls first, state nulls last limit 5)
+union all
+(select 'lowest' as kind, state, avg_freight from m order by avg_freight asc nulls last, state nulls last limit 5)
+"""
+
+DELIVERY_TIMES_DAYS_SQL = f"""
+select order_id,
+       {micros_between_sql("order_purchase_timestamp", "order_delivered_customer_date")} / 1e6 / 86400
+         as time_to_deliver_days,
+       {micros_between_sql("order_estimated_delivery_date", "order_delivered_customer_date")} / 1e6 / 86400
+         as diff_estimated_delivery_days
+from order_headers
+where order_purchase_timestamp is not null and order_delivered_customer_date is not null
+  and order_estimated_delivery_date is not null
+"""
+
+DELIVERY_TIME_EXTREMES_SQL = f"""
+with d as (
+  select c.customer_state as state,
+         {micros_between_sql("o.order_purchase_timestamp", "o.order_delivered_customer_date")} as s
+  from order_headers o join customers c on o.customer_id = c.customer_id
+  where o.order_purchase_timestamp is not null and o.order_delivered_customer_date is not null),
+m as (select state, sum(s) / count(*) as mean_s, {round_days_sql("sum(s)", "count(*)")} as avg_delivery_days
+      from d group by 1),
+r as (select state, avg_delivery_days,
+             row_number() over (order by mean_s desc, state asc nulls last) as hi,
+             row_number() over (order by mean_s asc, state asc nulls last) as lo from m)
+select 'highest' as kind, cast(hi as bigint) as rnk, state, avg_delivery_days from r where hi <= 5
+union all
+select 'lowest' as kind, cast(lo as bigint) as rnk, state, avg_delivery_days from r where lo <= 5
+"""
+
+FASTEST_VS_ESTIMATE_SQL = f"""
+with d as (
+  select c.customer_state as state,
+         {micros_between_sql("o.order_delivered_customer_date", "o.order_estimated_delivery_date")} as s
+  from order_headers o join customers c on o.customer_id = c.customer_id
+  where o.order_estimated_delivery_date is not null and o.order_delivered_customer_date is not null)
+select 'fastest_vs_estimate' as kind, state, {round_days_sql("sum(s)", "count(*)")} as avg_days_early
+from d group by 2 order by avg_days_early desc, state asc nulls last limit 5
+"""
+
+DELIVERY_SLA_BY_STATE_SQL = f"""
+with d as (
+  select c.customer_state as state,
+         {micros_between_sql("o.order_purchase_timestamp", "o.order_delivered_customer_date")} as s,
+         o.order_delivered_customer_date > o.order_estimated_delivery_date as late
+  from order_headers o join customers c on o.customer_id = c.customer_id
+  where o.order_purchase_timestamp is not null and o.order_delivered_customer_date is not null
+    and o.order_estimated_delivery_date is not null)
+select state, count(*) as delivered_orders, count(*) filter (where late) as late_orders,
+       {round_ratio_sql("100 * count(*) filter (where late)", "count(*)")} as late_pct,
+       {round_days_sql("sum(s)", "count(*)")} as avg_delivery_days,
+       stddev_samp(s / 86400e6) as stddev_delivery_days
+from d group by 1
+"""
+
+DELIVERY_SLA_BY_SELLER_SQL = f"""
+with d as (
+  select distinct o.order_id, i.seller_id,
+         {micros_between_sql("o.order_purchase_timestamp", "o.order_delivered_customer_date")} as s,
+         o.order_delivered_customer_date > o.order_estimated_delivery_date as late
+  from order_headers o join order_items i using (order_id)
+  where o.order_purchase_timestamp is not null and o.order_delivered_customer_date is not null
+    and o.order_estimated_delivery_date is not null)
+select seller_id, count(*) as delivered_orders, count(*) filter (where late) as late_orders,
+       {round_ratio_sql("100 * count(*) filter (where late)", "count(*)")} as late_pct,
+       {round_days_sql("sum(s)", "count(*)")} as avg_delivery_days,
+       stddev_samp(s / 86400e6) as stddev_delivery_days
+from d group by 1
+"""
+
+DELIVERY_DAYS_PERCENTILES_BY_STATE_SQL = """
+select c.customer_state as state, count(*) as orders,
+       quantile_cont(date_diff('microsecond', o.order_purchase_timestamp, o.order_delivered_customer_date)
+                     / 86400e6, 0.5) as p50_days,
+       quantile_cont(date_diff('microsecond', o.order_purchase_timestamp, o.order_delivered_customer_date)
+                     / 86400e6, 0.9) as p90_days
+from order_headers o join customers c on o.customer_id = c.customer_id
+where o.order_purchase_timestamp is not null and o.order_delivered_customer_date is not null
+group by 1
+"""
+
+STATE_FREIGHT_LEADERBOARD_SQL = f"""
+with f as (
+  select c.customer_state as state, v
+  from (select order_id, sum(freight_value) as v from order_items group by 1) x
+  join order_headers o using (order_id) join customers c on o.customer_id = c.customer_id
+  where v is not null)
+select state, count(*) as volume, {round_ratio_sql("sum(v)", "count(*)")} as avg_value
+from f group by 1 having count(*) >= 30
+order by avg_value desc, volume desc, state asc nulls last limit 10
+"""

@@ -287,3 +287,48 @@ def reconcile_totals(t: OrderTables) -> DataFrame:
         )
         out = one if out is None else out.unionByName(one)
     return out
+
+
+# DuckDB statements over the raw tables stating what some of these analyses return.
+DATA_QUALITY_REPORT_SQL = """
+with o as (select * from order_headers),
+mp as (select count(*) as n from (select order_id from payments where order_id in (select order_id from o)
+       group by 1 having count(*) > 1)),
+mc as (select count(*) as n from (select i.order_id from order_items i join products p using (product_id)
+       where p.product_category_name is not null and i.order_id in (select order_id from o)
+       group by 1 having count(distinct p.product_category_name) >= 2))
+select * from (
+  select 'missing_purchase_timestamp' as check_name, count(*) filter (where order_purchase_timestamp is null) as affected_orders, count(*) as total_orders from o
+  union all select 'missing_approved_at', count(*) filter (where order_approved_at is null), count(*) from o
+  union all select 'missing_delivered_carrier_date', count(*) filter (where order_delivered_carrier_date is null), count(*) from o
+  union all select 'missing_delivered_customer_date', count(*) filter (where order_delivered_customer_date is null), count(*) from o
+  union all select 'missing_estimated_delivery_date', count(*) filter (where order_estimated_delivery_date is null), count(*) from o
+  union all select 'multiple_payments', (select n from mp), count(*) from o
+  union all select 'multiple_categories', (select n from mc), count(*) from o)
+"""
+
+DUPLICATE_ROWS_REPORT_SQL = " union all ".join(
+    f"(select '{name}' as table_name, (select count(*) from {name}) as total_rows, "
+    f"(select count(*) from (select distinct * from {name})) as distinct_rows, "
+    f"(select count(*) from {name}) - (select count(*) from (select distinct * from {name})) as repeated_rows)"
+    for name in TABLE_NAMES
+)
+
+TIMESTAMP_SEQUENCE_VIOLATIONS_SQL = " union all ".join(
+    f"(select '{name}' as check_name, count(*) filter (where {a} is not null and {b} is not null) as checked_orders, "
+    f"count(*) filter (where {b} < {a}) as violating_orders from order_headers)"
+    for name, a, b in SEQUENCE_CHECKS
+)
+
+ORDER_STATUS_COUNTS_SQL = """
+select order_status, count(*) as orders, count(order_approved_at) as with_approved,
+       count(order_delivered_carrier_date) as with_carrier, count(order_delivered_customer_date) as with_delivered
+from order_headers group by 1
+"""
+
+PRODUCT_ATTRIBUTES_BY_CATEGORY_SQL = """
+select product_category_name as category, count(*) as products,
+       count(*) filter (where product_name_length is null) as missing_attributes,
+       avg(product_weight_g) as avg_weight_g, avg(product_photos_qty) as avg_photos
+from products group by 1
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.expressions import MONEY, mean2, month_start, pct2, ratio_round
+from orderlens.functions.sql_text import money_ratio_pct_sql, round_ratio_sql
 from orderlens.operators.ranking import (
     asc_nulls_last,
     desc_nulls_first,
@@ -330,3 +331,111 @@ def category_translation_gaps(t: OrderTables) -> DataFrame:
         )
         .orderBy("product_category_name")
     )
+
+
+# DuckDB statements over the raw tables stating what some of these analyses return.
+PAYMENT_GROWTH_SQL = f"""
+with t as (
+  select year(o.order_purchase_timestamp) as y, p.v
+  from order_headers o
+  join (select order_id, sum(payment_value) as v from payments group by 1) p using (order_id)
+  where year(o.order_purchase_timestamp) in (2017, 2018) and month(o.order_purchase_timestamp) between 1 and 8),
+s as (select sum(v) filter (where y = 2017) as b, sum(v) filter (where y = 2018) as n from t)
+select cast(b as decimal(18,2)) as base_total, cast(n as decimal(18,2)) as next_total,
+       {money_ratio_pct_sql("n - b", "b")} as pct_increase
+from s
+"""
+
+ORDER_VALUE_BY_STATE_SQL = f"""
+select c.customer_state as state, cast(sum(p.v) as decimal(18,2)) as total_order_price,
+       {round_ratio_sql("sum(p.v)", "count(p.v)")} as avg_order_price
+from (select order_id, sum(payment_value) as v from payments group by 1) p
+join order_headers o using (order_id) join customers c on o.customer_id = c.customer_id
+group by 1
+"""
+
+MONTHLY_ORDERS_BY_PAYMENT_TYPE_SQL = """
+select cast(date_trunc('month', o.order_purchase_timestamp) as date) as month, p.payment_type,
+       count(distinct o.order_id) as orders_count
+from order_headers o join payments p using (order_id)
+where o.order_purchase_timestamp is not null group by 1, 2
+"""
+
+ORDERS_BY_INSTALLMENTS_SQL = """
+select payment_installments, count(distinct order_id) as orders_count from payments group by 1
+"""
+
+PAYMENT_VALUE_BY_MONTH_TYPE_SQL = """
+select cast(date_trunc('month', o.order_purchase_timestamp) as date) as month, p.payment_type,
+       count(*) as payments, cast(sum(p.payment_value) as decimal(18,2)) as total_value
+from payments p join order_headers o using (order_id)
+where o.order_purchase_timestamp is not null group by 1, 2
+"""
+
+TOP_CATEGORIES_BY_PAYMENT_SQL = """
+select pr.product_category_name as category, cast(sum(p.v) as decimal(18,2)) as revenue
+from order_items i join products pr using (product_id)
+join (select order_id, sum(payment_value) as v from payments group by 1) p using (order_id)
+where pr.product_category_name is not null
+group by 1 order by revenue desc nulls first, category limit 10
+"""
+
+CATEGORY_ITEM_REVENUE_SQL = f"""
+with g as (
+  select pr.product_category_name as category, sum(i.price) as revenue
+  from order_items i join products pr using (product_id)
+  where pr.product_category_name is not null group by 1)
+select category, cast(revenue as decimal(18,2)) as revenue,
+       {money_ratio_pct_sql("revenue", "(select sum(revenue) from g)")} as revenue_share_pct
+from g order by revenue desc, category limit 10
+"""
+
+REVENUE_AOV_BY_STATE_SQL = f"""
+select c.customer_state as state, count(*) as orders_count, cast(sum(r.rev) as decimal(18,2)) as revenue,
+       {round_ratio_sql("sum(r.rev)", "count(*)")} as aov,
+       {round_ratio_sql("sum(r.fr)", "count(r.fr)")} as avg_freight
+from (select order_id, sum(price) as rev, sum(freight_value) as fr from order_items group by 1) r
+join order_headers o using (order_id) join customers c on o.customer_id = c.customer_id
+group by 1
+"""
+
+MONTHLY_INSTALLMENT_USAGE_SQL = f"""
+select cast(date_trunc('month', o.order_purchase_timestamp) as date) as month, count(*) as orders_count,
+       count(*) filter (where p.split) as installment_orders,
+       {round_ratio_sql("100 * count(*) filter (where p.split)", "count(*)")} as installment_share_pct
+from order_headers o
+join (select order_id, coalesce(bool_or(payment_installments > 1), false) as split from payments group by 1) p
+  using (order_id)
+where o.order_purchase_timestamp is not null group by 1
+"""
+
+REPEAT_REVENUE_SHARE_SQL = f"""
+with pc as (
+  select o.customer_id, count(*) as n, coalesce(sum(r.rev), 0) as rev
+  from order_headers o left join (select order_id, sum(price) as rev from order_items group by 1) r using (order_id)
+  group by 1),
+seg as (select case when n >= 2 then 'repeat' else 'one_time' end as segment, count(*) as customers,
+               sum(rev) as revenue from pc group by 1)
+select segment, customers, cast(revenue as decimal(18,2)) as revenue,
+       {money_ratio_pct_sql("revenue", "(select sum(revenue) from seg)")} as revenue_share_pct
+from seg
+"""
+
+SELLER_REVENUE_LEADERBOARD_SQL = """
+select i.seller_id, s.seller_state, count(*) as lines, count(distinct i.order_id) as orders,
+       cast(sum(i.price) as decimal(18,2)) as revenue
+from order_items i left join sellers s using (seller_id)
+group by 1, 2 order by revenue desc, seller_id limit 20
+"""
+
+CATEGORY_TRANSLATION_GAPS_SQL = """
+select p.product_category_name, count(*) as products, cast(coalesce(sum(l.n), 0) as bigint) as order_lines
+from products p left join (select product_id, count(*) as n from order_items group by 1) l using (product_id)
+where p.product_category_name is not null
+  and p.product_category_name not in (select product_category_name from category_names)
+group by 1
+"""
+
+ORDER_PAYMENT_SQL = """
+select order_id, cast(sum(payment_value) as decimal(18,2)) as order_payment_value from payments group by 1
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.expressions import elapsed_seconds, mean2, month_start, pct2
+from orderlens.functions.sql_text import round_ratio_sql
 from orderlens.functions.text import nfc_lower, terms
 from orderlens.operators.ranking import asc_nulls_last
 from orderlens.sources.tables import OrderTables, table_job
@@ -101,3 +102,28 @@ def review_term_counts(t: OrderTables) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("occurrences"), F.count_if("first").cast("bigint").alias("reviews"))
         .orderBy(F.col("occurrences").desc(), "term")
     )
+
+
+# DuckDB statements over the raw tables stating what some of these analyses return.
+REVIEW_SCORE_BY_STATE_SQL = f"""
+select c.customer_state as state, count(*) as reviews, {round_ratio_sql("sum(r.review_score)", "count(r.review_score)")} as avg_score
+from order_reviews r join order_headers o using (order_id) join customers c on o.customer_id = c.customer_id
+group by 1
+"""
+
+REVIEW_SCORE_BY_DELIVERY_OUTCOME_SQL = f"""
+select case when o.order_delivered_customer_date is null then 'not_delivered'
+            when o.order_estimated_delivery_date is null then 'no_estimate'
+            when o.order_delivered_customer_date > o.order_estimated_delivery_date then 'late'
+            else 'on_time' end as outcome,
+       count(*) as reviews, {round_ratio_sql("sum(r.review_score)", "count(r.review_score)")} as avg_score,
+       {round_ratio_sql("100 * count(*) filter (where r.review_score <= 2)", "count(*)")} as low_score_pct
+from order_reviews r join order_headers o using (order_id) group by 1
+"""
+
+REVIEW_ANSWER_HOURS_BY_MONTH_SQL = """
+select cast(date_trunc('month', review_creation_date) as date) as month, count(*) as reviews,
+       count(review_answer_timestamp) as answered,
+       avg(date_diff('microsecond', review_creation_date, review_answer_timestamp)) / 3600e6 as mean_answer_hours
+from order_reviews group by 1
+"""

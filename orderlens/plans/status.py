@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.expressions import pct2
+from orderlens.functions.sql_text import round_ratio_sql
 from orderlens.operators.ranking import asc_nulls_last
 from orderlens.sources.tables import OrderTables, table_job
 
@@ -91,3 +92,43 @@ def late_events_report(t: OrderTables, late_after_hours: int = 24) -> DataFrame:
         )
         .orderBy(asc_nulls_last("source_system"), asc_nulls_last("order_status"))
     )
+
+
+# DuckDB statements over the raw tables stating what some of these analyses return.
+FEED_LATEST_STATUS_SQL = """
+select order_id, arg_max(order_status, (status_time, received_at, order_status)) as order_status,
+       max(status_time) as status_time
+from order_status_log group by 1
+"""
+
+STATUS_FEED_VS_SNAPSHOT_SQL = f"""
+select o.order_status as snapshot_status, f.order_status as feed_status, count(*) as orders
+from order_headers o join ({FEED_LATEST_STATUS_SQL}) f using (order_id) group by 1, 2
+"""
+
+LATE_EVENTS_REPORT_SQL = f"""
+select source_system, order_status, count(*) as rows,
+       count(*) filter (where date_diff('microsecond', status_time, received_at) > 86400000000) as late_rows,
+       {round_ratio_sql("100 * count(*) filter (where date_diff('microsecond', status_time, received_at) > 86400000000)", "count(*)")}
+         as late_pct,
+       cast(trunc(max(date_diff('microsecond', status_time, received_at)) / 1000000) as bigint) as max_lag_seconds
+from order_status_log group by 1, 2
+"""
+
+ORDER_STATUS_HISTORY_SQL = """
+select order_id, list(order_status order by status_time, order_status) as statuses, count(*) as events,
+       min(status_time) as first_status_time, max(status_time) as last_status_time
+from (select distinct order_id, order_status, status_time from order_status_log) group by 1
+"""
+
+STATUS_EVENTS_DEDUP_SQL = """
+select order_id, order_status, status_time, arg_min(source_system, (received_at, source_system)) as source_system,
+       min(received_at) as received_at
+from order_status_log group by 1, 2, 3
+"""
+
+HOURLY_STATUS_COUNTS_SQL = """
+select time_bucket(interval 1 hour, status_time) as window_start,
+       time_bucket(interval 1 hour, status_time) + interval 1 hour as window_end, order_status, count(*) as events
+from (select distinct order_id, order_status, status_time from order_status_log) group by 1, 2, 3
+"""
