@@ -76,19 +76,25 @@ def find_orphans(child: DataFrame, child_key: str, parent: DataFrame, parent_key
 
 
 def audit(t: OrderTables, fk: ForeignKey) -> DataFrame:
-    """One row: constraint_name, child_rows, null_keys, orphan_rows, duplicate_parent_keys."""
-    child = t.table(fk.child).select(fk.child_key)
-    parent = t.table(fk.parent).select(fk.parent_key)
-    counts = child_key_counts(child, fk.child_key)
-    parents = parent_key_counts(parent, fk.parent_key)
-    orphans = counts.where(F.col("key").isNotNull()).join(parents.select("key"), "key", "left_anti")
-    child_stats = counts.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("child_rows"),
-        F.coalesce(F.sum(F.when(F.col("key").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_keys"),
-    )
-    orphan_stats = orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("orphan_rows"))
-    dup_stats = parents.agg(F.count_if(F.col("m") > 1).cast("bigint").alias("duplicate_parent_keys"))
-    return child_stats.crossJoin(orphan_stats).crossJoin(dup_stats).select(
+    """One row: constraint_name, child_rows, null_keys, orphan_rows, duplicate_parent_keys.
+
+    Child and parent are each reduced to one row per key value, then meet in a
+    single full outer join on the key, which both inputs are already
+    partitioned by; one global aggregate reads every measure off the result.
+    A null child key matches nothing, so it counts as a null key, not an orphan.
+    """
+    counts = child_key_counts(t.table(fk.child).select(fk.child_key), fk.child_key)
+    parents = parent_key_counts(t.table(fk.parent).select(fk.parent_key), fk.parent_key)
+    joined = counts.join(parents, "key", "full_outer")
+    zero = F.lit(0).cast("bigint")
+    return joined.agg(
+        F.coalesce(F.sum("n"), zero).cast("bigint").alias("child_rows"),
+        F.coalesce(F.sum(F.when(F.col("key").isNull(), F.col("n"))), zero).cast("bigint").alias("null_keys"),
+        F.coalesce(
+            F.sum(F.when(F.col("key").isNotNull() & F.col("m").isNull(), F.col("n"))), zero
+        ).cast("bigint").alias("orphan_rows"),
+        F.count_if(F.col("m") > 1).cast("bigint").alias("duplicate_parent_keys"),
+    ).select(
         F.lit(fk.name).alias("constraint_name"),
         "child_rows",
         "null_keys",

@@ -113,13 +113,19 @@ def data_quality_report(t: OrderTables) -> DataFrame:
 
 @table_job
 def duplicate_rows_report(t: OrderTables) -> DataFrame:
-    """Total, distinct and repeated rows of each raw table, rows compared on every column."""
+    """Total, distinct and repeated rows of each raw table, rows compared on every column.
+
+    One grouping on all columns per table yields both counts: the number of
+    groups is the distinct count and the sum of their sizes the total.
+    """
     out = None
     for name in TABLE_NAMES:
         df = t.table(name)
-        total = df.agg(F.count(F.lit(1)).alias("total_rows"))
-        distinct = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
-        one = total.crossJoin(distinct).select(
+        copies = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("copies"))
+        one = copies.agg(
+            F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("total_rows"),
+            F.count(F.lit(1)).alias("distinct_rows"),
+        ).select(
             F.lit(name).alias("table_name"),
             "total_rows",
             "distinct_rows",
@@ -173,9 +179,12 @@ def order_status_counts(t: OrderTables) -> DataFrame:
 def city_name_variants(t: OrderTables) -> DataFrame:
     """Customer city spellings grouped by a case-, space- and accent-free key within a state."""
     rows = t.customers.where(F.col("customer_city").isNotNull() & F.col("customer_state").isNotNull())
-    keyed = rows.select(
+    # Fold each distinct spelling once; far fewer spellings than customers reach Python.
+    spellings = rows.select("customer_city").distinct()
+    folded = spellings.select("customer_city", fold_name(F.col("customer_city")).alias("city_key"))
+    keyed = rows.join(folded, "customer_city").select(
         F.upper(F.trim("customer_state")).alias("state_key"),
-        fold_name(F.col("customer_city")).alias("city_key"),
+        "city_key",
         "customer_city",
     )
     return (

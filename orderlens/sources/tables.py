@@ -11,6 +11,7 @@ from collections.abc import Callable, Mapping
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from orderlens.sources.schemas import TABLE_NAMES, SchemaDriftError, schema_drift
 
@@ -22,13 +23,25 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+# Schemas already read and checked in this process, by table location.
+_CHECKED: dict[str, StructType] = {}
+
+
 def read_table(spark: SparkSession, folder: str, name: str, check_schema: bool = True) -> DataFrame:
-    """Read one raw table and reject schema drift in its declared columns."""
-    df = spark.read.parquet(table_path(folder, name))
+    """Read one raw table and reject schema drift in its declared columns.
+
+    The schema found in the files is checked once per location and process;
+    later reads pass it to the reader, which then skips footer inference.
+    """
+    path = table_path(folder, name)
+    if check_schema and path in _CHECKED:
+        return spark.read.schema(_CHECKED[path]).parquet(path)
+    df = spark.read.parquet(path)
     if check_schema:
         problems = schema_drift(name, df.schema)
         if problems:
             raise SchemaDriftError("; ".join(problems))
+        _CHECKED[path] = df.schema
     return df
 
 
