@@ -14,6 +14,7 @@ from orderlens.functions.expressions import (
     seconds_to_days,
 )
 from orderlens.functions.sql_text import round_days_sql, round_ratio_sql, micros_between_sql
+from orderlens.operators.quantiles import exact_percentiles
 from orderlens.operators.ranking import (
     asc_nulls_last,
     desc_nulls_first,
@@ -224,15 +225,14 @@ def _state_delivery_days(t: OrderTables) -> DataFrame:
 
 @table_job
 def delivery_days_percentiles_by_state(t: OrderTables) -> DataFrame:
-    """Exact median and 90th percentile of delivery days per state, linearly interpolated."""
+    """Exact median and 90th percentile of delivery days per state, linearly interpolated.
+
+    Computed by distributed exact selection (see :mod:`orderlens.operators.quantiles`),
+    so no task ever holds all delivery times of one state.
+    """
     return (
-        _state_delivery_days(t)
-        .groupBy("state")
-        .agg(
-            F.count(F.lit(1)).alias("orders"),
-            F.percentile(F.col("delivery_days"), [0.5, 0.9]).alias("p"),
-        )
-        .select("state", "orders", F.col("p")[0].alias("p50_days"), F.col("p")[1].alias("p90_days"))
+        exact_percentiles(_state_delivery_days(t), ["state"], "delivery_days", [0.5, 0.9], ["p50_days", "p90_days"])
+        .select("state", F.col("n").alias("orders"), "p50_days", "p90_days")
         .orderBy(asc_nulls_last("state"))
     )
 
