@@ -25,8 +25,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-class QuantileBracketError(RuntimeError):
-    """An approximate bracket did not contain its target rank."""
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner equi-join on ``keys`` where null keys match each other (a null group is a group)."""
+    renamed = right.select(
+        *[F.col(k).alias(f"__r_{k}") for k in keys], *[c for c in right.columns if c not in keys]
+    )
+    cond = [left[k].eqNullSafe(renamed[f"__r_{k}"]) for k in keys]
+    return left.join(renamed, cond).drop(*[f"__r_{k}" for k in keys])
 
 
 def exact_percentiles(
@@ -71,14 +76,15 @@ def exact_percentiles(
             )
         )
     per_q = stats.select(*keys, "n", F.explode(F.array(*targets)).alias("t")).select(*keys, "n", "t.*")
-    joined = vals.join(per_q, keys)
+    joined = _join_null_safe(vals, per_q, keys)
     below = joined.groupBy(*keys, "qi").agg(
         F.count_if(F.col("v") < F.col("low")).alias("below"),
         F.count_if((F.col("v") >= F.col("low")) & (F.col("v") <= F.col("high"))).alias("inside"),
     )
     ranked = (
-        joined.where((F.col("v") >= F.col("low")) & (F.col("v") <= F.col("high")))
-        .join(below, keys + ["qi"])
+        _join_null_safe(
+            joined.where((F.col("v") >= F.col("low")) & (F.col("v") <= F.col("high"))), below, keys + ["qi"]
+        )
         .withColumn(
             "rank",
             F.col("below") + F.row_number().over(Window.partitionBy(*keys, "qi").orderBy("v")) - 1,
