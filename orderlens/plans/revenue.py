@@ -30,7 +30,9 @@ def payment_growth(
     """Payment totals for the same months of two years and the percentage increase.
 
     The purchase-time filter is written as explicit range bounds so it reaches
-    the Parquet scan as pushed filters, before the join to per-order payments.
+    the Parquet scan as pushed filters. Payment rows are joined to the selected
+    orders before any aggregation (a sum of per-order totals equals the sum of
+    their rows), so only payments of qualifying orders are aggregated.
     """
     first, last = min(base_year, next_year), max(base_year, next_year)
     lo = dt.datetime(first, 1, 1)
@@ -40,8 +42,8 @@ def payment_growth(
         .where(F.year(TS).isin(base_year, next_year) & F.month(TS).between(months[0], months[1]))
         .select("order_id", F.year(TS).alias("y"))
     )
-    joined = orders.join(order_payment(t), "order_id")
-    v = F.col("order_payment_value")
+    joined = orders.join(t.payments.select("order_id", "payment_value"), "order_id")
+    v = F.col("payment_value")
     totals = joined.agg(
         F.sum(F.when(F.col("y") == base_year, v)).alias("base_sum"),
         F.sum(F.when(F.col("y") == next_year, v)).alias("next_sum"),
