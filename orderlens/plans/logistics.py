@@ -78,6 +78,33 @@ def state_freight_leaderboard(t: OrderTables, min_volume: int = 30, k: int = 10)
     return leaderboard(values, ["state"], "order_freight_value", k, min_volume)
 
 
+@table_job
+def seller_customer_state_freight(t: OrderTables) -> DataFrame:
+    """Lines, orders and mean line freight per route from seller state to customer state.
+
+    Lines are first reduced to one row per (order, seller), so the hot seller's
+    lines collapse map-side before the two lookups.
+    """
+    per_pair = t.order_items.groupBy("order_id", "seller_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("freight_value").alias("fs"),
+        F.count("freight_value").alias("fn"),
+    )
+    sellers = t.sellers.select("seller_id", "seller_state")
+    routed = per_pair.join(sellers, "seller_id").join(order_state(t), "order_id")
+    return (
+        routed.groupBy(F.col("seller_state"), F.col("customer_state"))
+        .agg(
+            F.sum("lines").cast("bigint").alias("lines"),
+            F.count_distinct("order_id").alias("orders"),
+            F.sum("fs").alias("s"),
+            F.sum("fn").alias("n"),
+        )
+        .select("seller_state", "customer_state", "lines", "orders", mean2("s", "n").alias("avg_freight"))
+        .orderBy(asc_nulls_last("seller_state"), asc_nulls_last("customer_state"))
+    )
+
+
 @table_job
 def delivery_times(t: OrderTables) -> DataFrame:
     """Per order with all three times known: time to deliver and lateness against the estimate."""
@@ -364,3 +391,11 @@ select state, count(*) as volume, {round_ratio_sql("sum(v)", "count(*)")} as avg
 from f group by 1 having count(*) >= 30
 order by avg_value desc, volume desc, state asc nulls last limit 10
 """
+
+SELLER_CUSTOMER_STATE_FREIGHT_SQL = f"""
+select s.seller_state, c.customer_state, count(*) as lines, count(distinct i.order_id) as orders,
+       {round_ratio_sql("sum(i.freight_value)", "count(i.freight_value)")} as avg_freight
+from order_items i join sellers s using (seller_id) join order_headers o using (order_id)
+join customers c on o.customer_id = c.customer_id
+group by 1, 2
+"""

@@ -46,6 +46,10 @@ CASES = {
     "order_payment": (relations.order_payment, revenue.ORDER_PAYMENT_SQL),
     "freight_by_state": (logistics.freight_by_state, logistics.FREIGHT_BY_STATE_SQL),
     "freight_extremes": (logistics.freight_extremes, logistics.FREIGHT_EXTREMES_SQL),
+    "seller_customer_state_freight": (
+        logistics.seller_customer_state_freight,
+        logistics.SELLER_CUSTOMER_STATE_FREIGHT_SQL,
+    ),
     "delivery_time_extremes": (logistics.delivery_time_extremes, logistics.DELIVERY_TIME_EXTREMES_SQL),
     "fastest_vs_estimate": (logistics.fastest_vs_estimate, logistics.FASTEST_VS_ESTIMATE_SQL),
     "delivery_sla_by_state": (logistics.delivery_sla_by_state, logistics.DELIVERY_SLA_BY_STATE_SQL),
