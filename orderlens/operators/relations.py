@@ -140,3 +140,45 @@ def order_items_enriched(t: OrderTables) -> DataFrame:
         .join(products, "product_id", "left")
         .select(*ENRICHED_COLUMNS)
     )
+
+
+# DuckDB statements over the raw tables stating what these relations return.
+ORDER_STATE_SQL = """
+select o.order_id, c.customer_state from order_headers o join customers c on o.customer_id = c.customer_id
+"""
+
+ORDER_FREIGHT_SQL = """
+select order_id, cast(sum(freight_value) as decimal(18,2)) as order_freight_value from order_items group by 1
+"""
+
+ORDER_DELIVERY_SQL = """
+select order_id,
+       cast(date_diff('microsecond', order_purchase_timestamp, order_delivered_customer_date) / 1e6
+         as decimal(18,6)) as delivery_seconds,
+       date_diff('microsecond', order_purchase_timestamp, order_delivered_customer_date) / 86400e6 as delivery_days
+from order_headers
+where order_purchase_timestamp is not null and order_delivered_customer_date is not null
+"""
+
+ORDER_EARLY_SQL = """
+select order_id,
+       cast(date_diff('microsecond', order_delivered_customer_date, order_estimated_delivery_date) / 1e6
+         as decimal(18,6)) as early_seconds,
+       date_diff('microsecond', order_delivered_customer_date, order_estimated_delivery_date) / 86400e6 as early_days
+from order_headers
+where order_estimated_delivery_date is not null and order_delivered_customer_date is not null
+"""
+
+ORDER_CATEGORY_SQL = """
+select i.order_id, p.product_category_name
+from order_items i join products p using (product_id) where p.product_category_name is not null
+"""
+
+ORDER_ITEMS_ENRICHED_SQL = """
+select i.order_id, i.order_item_id, i.product_id, i.seller_id, i.price, i.freight_value,
+       o.order_purchase_timestamp, o.customer_id, c.customer_city, c.customer_state, p.product_category_name
+from order_items i
+left join order_headers o using (order_id)
+left join customers c on o.customer_id = c.customer_id
+left join products p on i.product_id = p.product_id
+"""

@@ -399,3 +399,47 @@ from order_items i join sellers s using (seller_id) join order_headers o using (
 join customers c on o.customer_id = c.customer_id
 group by 1, 2
 """
+
+DELIVERY_TIMES_SQL = """
+select order_id,
+       order_delivered_customer_date - order_purchase_timestamp as time_to_deliver_interval,
+       date_diff('microsecond', order_purchase_timestamp, order_delivered_customer_date) / 86400e6
+         as time_to_deliver_days,
+       order_delivered_customer_date - order_estimated_delivery_date as diff_estimated_delivery_interval,
+       date_diff('microsecond', order_estimated_delivery_date, order_delivered_customer_date) / 86400e6
+         as diff_estimated_delivery_days
+from order_headers
+where order_purchase_timestamp is not null and order_delivered_customer_date is not null
+  and order_estimated_delivery_date is not null
+"""
+
+
+def _sla_sql(group_cols: str, pairs: str) -> str:
+    return f"""
+with d as (
+  select distinct {group_cols}, o.order_id,
+         {micros_between_sql("o.order_purchase_timestamp", "o.order_delivered_customer_date")} as s,
+         o.order_delivered_customer_date > o.order_estimated_delivery_date as late
+  from order_headers o {pairs}
+  where o.order_purchase_timestamp is not null and o.order_delivered_customer_date is not null
+    and o.order_estimated_delivery_date is not null)
+select {group_cols.replace("g.", "")}, count(*) as delivered_orders, count(*) filter (where late) as late_orders,
+       {round_ratio_sql("100 * count(*) filter (where late)", "count(*)")} as late_pct,
+       {round_days_sql("sum(s)", "count(*)")} as avg_delivery_days,
+       stddev_samp(s / 86400e6) as stddev_delivery_days
+from d group by all
+"""
+
+
+DELIVERY_SLA_BY_CITY_SQL = _sla_sql(
+    "g.city, g.state",
+    "join (select customer_id, customer_city as city, customer_state as state from customers) g using (customer_id)",
+)
+DELIVERY_SLA_BY_CATEGORY_SQL = _sla_sql(
+    "g.category",
+    "join (select i.order_id, p.product_category_name as category from order_items i "
+    "join products p using (product_id)) g using (order_id)",
+)
+DELIVERY_SLA_BY_PAYMENT_TYPE_SQL = _sla_sql(
+    "g.payment_type", "join (select order_id, payment_type from payments) g using (order_id)"
+)

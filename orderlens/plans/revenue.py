@@ -441,3 +441,31 @@ group by 1
 ORDER_PAYMENT_SQL = """
 select order_id, cast(sum(payment_value) as decimal(18,2)) as order_payment_value from payments group by 1
 """
+
+REVENUE_AOV_BY_CITY_SQL = f"""
+select c.customer_city as city, c.customer_state as state, count(*) as orders_count,
+       cast(sum(r.rev) as decimal(18,2)) as revenue,
+       {round_ratio_sql("sum(r.rev)", "count(*)")} as aov,
+       {round_ratio_sql("sum(r.fr)", "count(r.fr)")} as avg_freight
+from (select order_id, sum(price) as rev, sum(freight_value) as fr from order_items group by 1) r
+join order_headers o using (order_id) join customers c on o.customer_id = c.customer_id
+group by 1, 2
+"""
+
+MONTHLY_GMV_GROWTH_SQL = f"""
+with m as (
+  select cast(date_trunc('month', o.order_purchase_timestamp) as date) as month, count(*) as orders,
+         cast(coalesce(sum(r.rev), 0) as decimal(18,2)) as gmv
+  from order_headers o left join (select order_id, sum(price) as rev from order_items group by 1) r using (order_id)
+  where o.order_purchase_timestamp is not null group by 1)
+select a.month, a.orders, a.gmv, b.gmv as prev_gmv,
+       {money_ratio_pct_sql("a.gmv - b.gmv", "b.gmv")} as growth_pct
+from m a left join m b on b.month = a.month - interval 1 month
+"""
+
+CATEGORY_PRICE_LEADERBOARD_SQL = f"""
+select p.product_category_name as category, count(*) as volume,
+       {round_ratio_sql("sum(i.price)", "count(*)")} as avg_value
+from order_items i join products p using (product_id) where p.product_category_name is not null
+group by 1 having count(*) >= 100 order by avg_value desc, volume desc, category limit 10
+"""

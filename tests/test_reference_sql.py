@@ -44,6 +44,22 @@ CASES = {
     "seller_revenue_leaderboard": (revenue.seller_revenue_leaderboard, revenue.SELLER_REVENUE_LEADERBOARD_SQL),
     "category_translation_gaps": (revenue.category_translation_gaps, revenue.CATEGORY_TRANSLATION_GAPS_SQL),
     "order_payment": (relations.order_payment, revenue.ORDER_PAYMENT_SQL),
+    "order_state": (relations.order_state, relations.ORDER_STATE_SQL),
+    "order_freight": (relations.order_freight, relations.ORDER_FREIGHT_SQL),
+    "order_delivery": (relations.order_delivery, relations.ORDER_DELIVERY_SQL),
+    "order_early": (relations.order_early, relations.ORDER_EARLY_SQL),
+    "order_category": (relations.order_category, relations.ORDER_CATEGORY_SQL),
+    "order_items_enriched": (relations.order_items_enriched, relations.ORDER_ITEMS_ENRICHED_SQL),
+    "revenue_aov_by_city": (revenue.revenue_aov_by_city, revenue.REVENUE_AOV_BY_CITY_SQL),
+    "monthly_gmv_growth": (revenue.monthly_gmv_growth, revenue.MONTHLY_GMV_GROWTH_SQL),
+    "category_price_leaderboard": (revenue.category_price_leaderboard, revenue.CATEGORY_PRICE_LEADERBOARD_SQL),
+    "delivery_times": (logistics.delivery_times, logistics.DELIVERY_TIMES_SQL),
+    "delivery_sla_by_city": (logistics.delivery_sla_by_city, logistics.DELIVERY_SLA_BY_CITY_SQL),
+    "delivery_sla_by_category": (logistics.delivery_sla_by_category, logistics.DELIVERY_SLA_BY_CATEGORY_SQL),
+    "delivery_sla_by_payment_type": (
+        logistics.delivery_sla_by_payment_type,
+        logistics.DELIVERY_SLA_BY_PAYMENT_TYPE_SQL,
+    ),
     "freight_by_state": (logistics.freight_by_state, logistics.FREIGHT_BY_STATE_SQL),
     "freight_extremes": (logistics.freight_extremes, logistics.FREIGHT_EXTREMES_SQL),
     "seller_customer_state_freight": (
