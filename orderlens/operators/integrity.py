@@ -163,6 +163,7 @@ def integrity_report(t: OrderTables, strict: bool = False) -> DataFrame:
     return t.spark.createDataFrame(rows, AUDIT_SCHEMA)
 
 
+@table_job
 def orphan_key_list(t: OrderTables) -> DataFrame:
     """constraint_name, key_value, child_rows for every dangling child key value."""
     out = None

@@ -81,6 +81,7 @@ CASES = {
     "fk_order_items_seller": (integrity.fk_order_items_seller, integrity.FK_ORDER_ITEMS_SELLER_SQL),
     "fk_order_reviews_order": (integrity.fk_order_reviews_order, integrity.FK_ORDER_REVIEWS_ORDER_SQL),
     "fk_payments_order": (integrity.fk_payments_order, integrity.FK_PAYMENTS_ORDER_SQL),
+    "orphan_keys": (integrity.orphan_key_list, integrity.ORPHAN_KEYS_SQL),
     "data_quality_report": (quality.data_quality_report, quality.DATA_QUALITY_REPORT_SQL),
     "duplicate_rows_report": (quality.duplicate_rows_report, quality.DUPLICATE_ROWS_REPORT_SQL),
     "timestamp_sequence_violations": (
