@@ -21,7 +21,7 @@ RECOMMENDED_CONF = {
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or set on the context).
 
-    A cluster session must name one. A local-mode session, where driver and
+    A cluster session must name one. A local-mode session, where the Spark driver and
     executors share one machine, gets a new temporary folder recorded in the
     session's settings.
     """

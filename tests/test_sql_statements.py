@@ -107,13 +107,13 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_sql_statement(spark, sf001, name):
     fn, sql = CASES[name]
     assert_same(fn(spark, sf001), sf001, sql)
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql_on_odd_rows(spark, name):
+def test_matches_sql_statement_on_odd_rows(spark, name):
     folder = os.environ["TEST_DATA_DIR"].rstrip("/") + "/odd"
     fn, sql = CASES[name]
     assert_same(fn(spark, folder), folder, sql)
