@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlens.functions.expressions import MONEY
 from orderlens.functions.text import fold_name
 from orderlens.operators.ranking import asc_nulls_last
 from orderlens.operators.relations import dated_orders, order_payment

@@ -12,7 +12,6 @@ from orderlens.functions.sql_text import money_ratio_pct_sql, round_ratio_sql
 from orderlens.operators.ranking import (
     asc_nulls_last,
     desc_nulls_first,
-    desc_nulls_last,
     leaderboard,
     top_k,
     with_share_of_total,

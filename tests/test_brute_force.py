@@ -11,7 +11,6 @@ import zoneinfo
 from decimal import Decimal as D
 
 import pyarrow.parquet as pq
-import pytest
 import regex
 from pyspark.sql import functions as F
 
