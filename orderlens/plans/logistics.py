@@ -228,7 +228,11 @@ def delivery_sla_by_category(t: OrderTables) -> DataFrame:
     """Delivery performance per product category, each order counted once per category."""
     products = t.products.select("product_id", F.col("product_category_name").alias("category"))
     categories = (
-        t.order_items.select("order_id", "product_id").join(products, "product_id").select("order_id", "category").distinct()
+        t.order_items.select("order_id", "product_id")
+        .distinct()
+        .join(products, "product_id")
+        .select("order_id", "category")
+        .distinct()
     )
     pairs = delivered_orders(t).drop("customer_id").join(categories, "order_id")
     return sla_measures(pairs, ["category"])

@@ -91,6 +91,7 @@ def data_quality_report(t: OrderTables) -> DataFrame:
     )
     multi_cat = (
         t.order_items.select("order_id", "product_id")
+        .distinct()
         .join(products, "product_id")
         .groupBy("order_id")
         .agg(F.count_distinct("product_category_name").alias("n"))

@@ -111,17 +111,18 @@ def payment_value_by_month_type(t: OrderTables) -> DataFrame:
 def category_payment_revenue(t: OrderTables) -> DataFrame:
     """Per category: the sum over its lines of the line's whole-order payment total.
 
-    Lines are first counted per (order, category), so the join to per-order
-    payments sees one row per pair instead of one per line.
+    Lines are first counted per (order, product), which collapses repeated
+    products and hot products before the product lookup, then per (order,
+    category), so the join to per-order payments sees one row per pair.
     """
     products = t.products.where(F.col("product_category_name").isNotNull()).select(
         "product_id", "product_category_name"
     )
+    per_product = t.order_items.groupBy("order_id", "product_id").agg(F.count(F.lit(1)).alias("n"))
     pairs = (
-        t.order_items.select("order_id", "product_id")
-        .join(products, "product_id")
+        per_product.join(products, "product_id")
         .groupBy("order_id", "product_category_name")
-        .agg(F.count(F.lit(1)).alias("lines"))
+        .agg(F.sum("n").alias("lines"))
     )
     return (
         pairs.join(order_payment(t), "order_id")

@@ -151,3 +151,9 @@ def test_forecast_covers_the_horizon(spark, sf001):
     days = [r.forecast_date for r in out]
     assert days == sorted(days) and all((b - a).days == 1 for a, b in zip(days, days[1:]))
     assert all(r.forecast_orders >= 0 for r in out)
+
+
+def test_report_totals_reconcile(spark, sf001):
+    rows = quality.reconcile_totals(spark, sf001).collect()
+    assert len(rows) == 5
+    assert all(r.difference == 0 for r in rows)
