@@ -31,7 +31,8 @@ from orderlens.llm import tables
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
-CHUNK_CHARS = 16_384
+# A chunk should be worth a task of its own: about ten milliseconds of encoding.
+CHUNK_CHARS = 65_536
 OVERLAP_CHARS = 1_024
 # A contraction such as 'll needs this many characters to be told from a quote and a letter.
 CUT_OFF_CHARS = 3
