@@ -58,18 +58,28 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(backward[:n], forward[width - 1 : width - 1 + n])
 
 
-def spans(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(gram, start, strings)`` of the runs of neighbouring strings with the same smallest gram."""
+def spans(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``(text, gram, start, strings)`` of the runs of neighbouring strings with the same smallest gram."""
+    joined = b"".join(texts)
+    sizes = np.array([len(t) for t in texts], np.int64)
+    ends = np.cumsum(sizes)
     pieces = []
     step = (1 << POSITION_BITS) - LENGTH
-    for begin in range(0, max(len(text) - LENGTH + 1, 0), step):
-        grams = _grams(np.frombuffer(text[begin : begin + step + LENGTH - 1], np.uint8))
-        low = np.uint64((1 << POSITION_BITS) - 1)
+    low = np.uint64((1 << POSITION_BITS) - 1)
+    for begin in range(0, max(len(joined) - LENGTH + 1, 0), step):
+        grams = _grams(np.frombuffer(joined, np.uint8, min(step + LENGTH - 1, len(joined) - begin), begin))
         best = _sliding_minimum((grams & ~low) | np.arange(len(grams), dtype=np.uint64), LENGTH - GRAM + 1) & low
-        starts = np.flatnonzero(np.concatenate([[True], best[1:] != best[:-1]]))
-        pieces.append((grams[best[starts].astype(np.int64)].view(np.int64), begin + starts, np.diff(np.append(starts, len(best)))))
+        at = begin + np.arange(len(best))
+        owner = np.repeat(np.arange(len(texts)), np.diff(np.clip(np.append(0, ends), begin, begin + len(best))))
+        whole = at + LENGTH <= ends[owner]
+        best, at, owner = best[whole].astype(np.int64), at[whole], owner[whole]
+        if len(at):
+            starts = np.flatnonzero(np.concatenate([[True], (best[1:] != best[:-1]) | (owner[1:] != owner[:-1])]))
+            of = owner[starts]
+            counts = np.diff(np.append(starts, len(best)))
+            pieces.append((of, grams[best[starts]].view(np.int64), at[starts] - (ends - sizes)[of], counts))
     if not pieces:
-        return (np.zeros(0, np.int64),) * 3
+        return (np.zeros(0, np.int64),) * 4
     return tuple(np.concatenate(p) for p in zip(*pieces))
 
 
@@ -81,7 +91,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     first = codes[:n].copy()
     for at in range(1, 7):
         first = first * 257 + codes[at : at + n]
-    order = np.argsort(first, kind="stable")
+    order = np.argsort(first)
     new = np.concatenate([[True], first[order][1:] != first[order][:-1]])
     rank = np.full(n + 1, -1, np.int64)
     rank[order] = np.maximum.accumulate(np.where(new, np.arange(n), 0))
@@ -90,7 +100,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     while len(open_at) and depth < 2 * n:
         suffix = order[open_at]
         group, follows = rank[suffix], rank[np.minimum(suffix + depth, n)]
-        inside = np.lexsort((follows, group))
+        inside = np.argsort(group * (n + 1) + follows + 1)
         suffix, group, follows = suffix[inside], group[inside], follows[inside]
         order[open_at] = suffix
         new = np.concatenate([[True], (group[1:] != group[:-1]) | (follows[1:] != follows[:-1])])
@@ -148,11 +158,15 @@ def repeated_strings(docs: DataFrame, text: str = "text", id_column: str = "doc_
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, value in zip(batch["id"], batch["text"]):
-                data = value.encode()
-                grams, starts, counts = spans(data)
-                digests = [xxhash.xxh3_64_intdigest(data[s : s + c + LENGTH - 1]) - 2**63 for s, c in zip(starts.tolist(), counts.tolist())]
-                yield pd.DataFrame({"id": doc_id, "gram": grams, "start": starts, "strings": counts, "span": np.array(digests, np.int64)})
+            texts = [t.encode() for t in batch["text"]]
+            owner, grams, starts, counts = spans(texts)
+            digests = [
+                xxhash.xxh3_64_intdigest(texts[o][s:e]) - 2**63
+                for o, s, e in zip(owner.tolist(), starts.tolist(), (starts + counts + LENGTH - 1).tolist())
+            ]
+            yield pd.DataFrame({
+                "id": batch["id"].to_numpy()[owner], "gram": grams, "start": starts, "strings": counts, "span": np.array(digests, np.int64)
+            })
 
     id_type = docs.schema[id_column].dataType.simpleString()
     rows = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text")).where(F.octet_length("text") >= LENGTH)
@@ -173,30 +187,37 @@ def repeated_strings(docs: DataFrame, text: str = "text", id_column: str = "doc_
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            out = []
             for value, cuts in zip(batch["text"], batch["cuts"]):
                 data = value.encode()
-                frame = pd.DataFrame([tuple(c.values()) for c in cuts], columns=["start", "strings", "span", "copies", "shard", "spread"])
-                frame["bytes"] = [data[s : s + c + LENGTH - 1] for s, c in zip(frame["start"], frame["strings"])]
-                yield frame[["shard", "spread", "span", "copies", "bytes"]]
+                for c in cuts:
+                    start = c["start"]
+                    out.append((c["shard"], c["spread"], c["span"], c["copies"], data[start : start + c["strings"] + LENGTH - 1]))
+            yield pd.DataFrame(out, columns=["shard", "spread", "span", "copies", "bytes"])
 
     cuts = rows.join(by_document, "id")
     dealt = cuts.select("text", "cuts").mapInPandas(cut, "shard bigint, spread boolean, span bigint, copies bigint, bytes binary")
 
     def compare(shard: pd.DataFrame) -> pd.DataFrame:
-        """Strings found again in the shard (``string`` null), and those other shards may hold."""
+        """Runs of strings found again in the shard (``string`` null), and strings other shards may hold."""
         shard = shard.drop_duplicates("span")
         owner, start, classes = string_classes(list(shard["bytes"]))
         copies = shard["copies"].to_numpy()[owner]
         uses = np.bincount(classes, weights=copies)[classes]
         span = shard["span"].to_numpy()[owner]
-        known = pd.DataFrame({"span": span, "at": start, "string": pd.array([None] * len(span), "Int64"), "shard": 0, "known": True})[uses > 1]
+        place = np.sort((owner * (1 << 40) + start)[uses > 1])
+        first = np.flatnonzero(np.concatenate([[True], np.diff(place) != 1])) if len(place) else place
+        known = pd.DataFrame({
+            "span": shard["span"].to_numpy()[place[first] >> 40], "at": place[first] & ((1 << 40) - 1),
+            "count": np.diff(np.append(first, len(place))), "string": pd.array([None] * len(first), "Int64"), "known": True,
+        })
         spread = np.flatnonzero(shard["spread"].to_numpy()[owner])
         _, first = np.unique(classes[spread], return_index=True)
         asked = spread[first]
         data = list(shard["bytes"])
         strings = [xxhash.xxh3_64_intdigest(data[o][s : s + LENGTH]) - 2**63 for o, s in zip(owner[asked].tolist(), start[asked].tolist())]
         other = pd.DataFrame({
-            "span": span[asked], "at": start[asked], "string": pd.array(strings, "Int64"), "shard": shard["shard"].iloc[0], "known": uses[asked] > 1,
+            "span": span[asked], "at": start[asked], "count": 1, "string": pd.array(strings, "Int64"), "known": uses[asked] > 1,
         })
         return pd.concat([known, other])
 
@@ -206,18 +227,16 @@ def repeated_strings(docs: DataFrame, text: str = "text", id_column: str = "doc_
         asked = group[~group["known"]]
         own = asked["string"].to_numpy(np.int64)
         held = np.searchsorted(strings, own, "right") - np.searchsorted(strings, own, "left")
-        return asked.loc[held > 1, ["span", "at"]]
+        return asked.loc[held > 1, ["span", "at", "count"]]
 
     judged = tables.materialize(
-        dealt.groupBy("shard").applyInPandas(compare, "span bigint, at bigint, string bigint, shard bigint, known boolean"), "shard-strings"
+        dealt.groupBy("shard").applyInPandas(compare, "span bigint, at bigint, count bigint, string bigint, known boolean"), "shard-strings"
     )
-    across = judged.where("string IS NOT NULL").groupBy(F.pmod("string", F.lit(16 * n_shards))).applyInPandas(merge, "span bigint, at bigint")
-    repeated = judged.where("string IS NULL").select("span", "at").unionByName(across)
+    across = judged.where("string IS NOT NULL").groupBy(F.pmod("string", F.lit(16 * n_shards))).applyInPandas(merge, "span bigint, at bigint, count bigint")
+    repeated = judged.where("string IS NULL").select("span", "at", "count").unionByName(across)
 
-    # Neighbouring strings become runs; a span with copies repeats as a whole.
-    nth = F.row_number().over(Window.partitionBy("span").orderBy("at"))
-    runs = repeated.withColumn("run", F.col("at") - nth).groupBy("span", "run").agg(F.min("at").alias("at"), F.count("*").alias("count"))
-    runs = runs.groupBy("span").agg(F.collect_list(F.struct("at", "count")).alias("runs"))
+    # A span with copies repeats as a whole.
+    runs = repeated.groupBy("span").agg(F.collect_list(F.struct("at", "count")).alias("runs"))
     copied = distinct.where("copies > 1").select("span", F.lit(True).alias("copied")).distinct()
     marked = again.join(copied, "span", "left").join(runs, "span", "left")
     whole = F.array(F.struct(F.lit(0).cast("long").alias("at"), F.col("strings").alias("count")))
