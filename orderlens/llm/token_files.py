@@ -114,7 +114,6 @@ def read_blocks(starts: bytes, payload: bytes, n_ids: int, begin: int = 0, end:
     return out.reshape(-1)[begin - first * BLOCK_IDS : end - first * BLOCK_IDS]
 
 
-@lru_cache(maxsize=2)
 def _tokenizer(definition: bytes) -> Tokenizer:
     tokenizer = Tokenizer.from_buffer(definition)
     tokenizer.encode_special_tokens = True
@@ -138,12 +137,19 @@ class WordCachingEncoder:
         words = SPACED_WORD.findall(text)
         known = self.known
         new = [w for w in set(words) if w not in known]
-        if new:
-            if len(known) > CACHED_WORDS:
-                known.clear()
-                new = list(set(words))
-            known.update(zip(new, self._encode(new)))
-        return b"".join([known[w] for w in words])
+        if not new:
+            return b"".join([known[w] for w in words])
+        encoded = dict(zip(new, self._encode(new)))
+        # Frequent words come early, so the first ones met are the ones worth keeping.
+        if len(known) < CACHED_WORDS:
+            known.update(encoded)
+        return b"".join([known[w] if w in known else encoded[w] for w in words])
+
+
+@lru_cache(maxsize=1)
+def _encoder(definition: bytes) -> WordCachingEncoder:
+    """The encoder of this Python worker, which later tasks find with its words."""
+    return WordCachingEncoder(_tokenizer(definition))
 
 
 def write_token_files(docs: DataFrame, text: str = "text", id_column: str = "doc_id", tokenizer_path: str | None = None) -> DataFrame:
@@ -157,7 +163,7 @@ def write_token_files(docs: DataFrame, text: str = "text", id_column: str = "doc
 
     def write_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encode = WordCachingEncoder(_tokenizer(definition.value))
+        encode = _encoder(definition.value)
         end = np.array([END_ID], "<u4").tobytes()
         file, run_start = TaskContext.get().partitionId(), 0
         doc_ids, parts, size = [], [], 0
