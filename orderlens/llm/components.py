@@ -3,8 +3,9 @@
 Candidates come as buckets: two nodes may be linked only if they share a bucket. Testing
 all pairs of a bucket would square its size, so each round tests its members against a
 few hubs only and merges what is linked. A bucket whose members are already connected
-needs no further tests. Others go on with more hubs until every pair across components
-has been tested, so no link is lost however the buckets look.
+needs no further tests. Others go on with more hubs, first those with most links so far:
+they are the originals that many variants resemble more than each other. In the end every
+pair across components has been tested, so no link is lost however the buckets look.
 """
 
 from __future__ import annotations
@@ -16,10 +17,6 @@ from pyspark.sql import functions as F
 
 from orderlens.llm import tables
 
-FIRST_HUBS = 1
-MORE_HUBS = 4
-
-
 def _is_star_forest(edges: DataFrame) -> bool:
     """Whether every ``a`` has a single edge, and none of them is the ``b`` of another."""
     ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("uses")).unionByName(
@@ -53,31 +50,40 @@ def connect(members: DataFrame, linked: Callable[[DataFrame], DataFrame]) -> Dat
     ``linked`` keeps those rows of candidate pairs ``a, b`` that are links. A component is
     named by its smallest node.
     """
-    labels = None
-    tested, hubs = 0, FIRST_HUBS
+    labels = links = None
+    left = members.withColumn("was_hub", F.lit(False))
+    tested = 0
     while True:
-        if labels is None:
-            named = members.withColumn("component", F.col("node"))
+        if links is None:
+            named = left.withColumns({"component": F.col("node"), "links": F.lit(0).cast("long")})
         else:
-            named = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+            ends = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
+            named = left.join(labels, "node", "left").join(ends, "node", "left")
+            named = named.withColumns({"component": F.coalesce("component", "node"), "links": F.coalesce("links", F.lit(0))})
         split = named.groupBy("bucket").agg(
             F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size")
         )
         # The last member has met all others as hubs.
         split = split.where((F.col("low") < F.col("high")) & (F.col("size") > tested + 1)).select("bucket")
-        open_members = tables.materialize(named.join(split, "bucket", "left_semi"), "open-buckets")
-        if open_members.isEmpty():
+        still_open = tables.materialize(named.join(split, "bucket", "left_semi"), "open-buckets")
+        if still_open.isEmpty():
             return labels if labels is not None else members.select("node", F.col("node").alias("component")).limit(0)
-        nth = F.row_number().over(Window.partitionBy("bucket").orderBy("node"))
-        chosen = open_members.withColumn("nth", nth).where(F.col("nth") <= tested + hubs).where(F.col("nth") > tested)
-        chosen = chosen.select("bucket", F.col("node").alias("a"), F.col("component").alias("component_a"))
-        pairs = chosen.join(open_members, "bucket").where("a < node AND component_a != component")
-        pairs = tables.materialize(pairs.select("a", F.col("node").alias("b")).distinct(), "candidate-pairs")
-        links = tables.materialize(linked(pairs).select("a", "b"), "links")
-        if not links.isEmpty():
+        hubs = max(1, tested)
+        order = Window.partitionBy("bucket").orderBy(F.desc("links"), "node")
+        untested = still_open.where("NOT was_hub")
+        chosen = untested.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= hubs)
+        chosen = tables.materialize(chosen.select("bucket", F.col("node").alias("hub"), F.col("component").alias("hub_component")), "hubs")
+        pairs = chosen.join(untested, "bucket").where("hub_component != component")
+        pairs = pairs.select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")).distinct()
+        new = tables.materialize(linked(tables.materialize(pairs, "candidate-pairs")).select("a", "b"), "links")
+        if not new.isEmpty():
+            links = new if links is None else links.unionByName(new)
             # Earlier components take part as stars of their nodes.
-            known = links if labels is None else links.unionByName(labels.select(F.col("node").alias("a"), F.col("component").alias("b")))
+            known = new if labels is None else new.unionByName(labels.select(F.col("node").alias("a"), F.col("component").alias("b")))
             found = roots(known)
             heads = found.select("root").distinct().select(F.col("root").alias("node"), F.col("root").alias("component"))
             labels = tables.materialize(found.select("node", F.col("root").alias("component")).unionByName(heads), "components")
-        tested, hubs = tested + hubs, hubs * MORE_HUBS
+        now_hubs = chosen.select("bucket", F.col("hub").alias("node"), F.lit(True).alias("is_hub"))
+        left = still_open.select("bucket", "node", "was_hub").join(now_hubs, ["bucket", "node"], "left")
+        left = left.select("bucket", "node", (F.col("was_hub") | F.coalesce("is_hub", F.lit(False))).alias("was_hub"))
+        tested += hubs
