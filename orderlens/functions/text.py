@@ -50,7 +50,7 @@ def nfc_lower(values: pd.Series) -> pd.Series:
 
 # Separators between terms: any run of characters that are neither Unicode
 # letters nor Unicode digits (Java regular-expression classes).
-NON_TERM_RUN = r"[^\p{L}\p{N}]+"
+NON_TERM_RUN = r"[^\p{L}\p{Nd}]+"
 
 
 def terms(text: Column) -> Column:

@@ -1,20 +1,10 @@
 """Exact per-group percentiles with linear interpolation, without buffering a group.
 
 Spark's ``percentile`` keeps every distinct value of a group in one aggregation
-buffer, so a group holding a large share of the data lands in one task's
-memory. Here each group is reduced in three distributed steps:
-
-1. a mergeable ``percentile_approx`` summary brackets each needed rank between
-   two data values, ``margin`` ranks (as a fraction of the group) on either side;
-2. an exact count of the values below the lower bracket;
-3. only the values inside the bracket (about ``2 * margin`` of the group) are
-   ranked with a window, giving the exact neighbours to interpolate between.
-
-Groups with fewer than ``min_slack / margin`` values (40,000 by default) are
-small enough to rank whole.
-
-A bracket that misses its rank (which the summary's error bound rules out) is
-detected and raises instead of returning a wrong value.
+buffer, so a group holding a large share of the data lands in one task's memory.
+Here values are first counted per group and interval of fixed width. Running totals
+of those counts tell which intervals hold the needed ranks, and only their values are
+ranked, equal ones counted together. Groups of all sizes take this path.
 """
 
 from __future__ import annotations
@@ -35,70 +25,43 @@ def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
 
 
 def exact_percentiles(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    fractions: Sequence[float],
-    names: Sequence[str],
-    accuracy: int = 20000,
-    margin_errors: int = 4,
-    min_slack: int = 8,
+    df: DataFrame, keys: Sequence[str], value: str, fractions: Sequence[float], names: Sequence[str], width: float
 ) -> DataFrame:
     """Per group of ``keys``: ``n`` and, for each fraction, the linearly interpolated percentile.
 
     For n sorted values v0..v(n-1) and fraction q the result interpolates
     between v[floor(q(n-1))] and the next value, as the exact ``percentile``.
-    Null values are ignored.
+    Null values are ignored. ``width`` is the size of the counting intervals; it
+    affects the work only, not the result.
     """
     keys = list(keys)
-    margin = margin_errors / accuracy
-    vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("v"))
-    probes = []
-    for q in fractions:
-        probes += [max(0.0, q - margin), min(1.0, q + margin)]
-    stats = vals.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.percentile_approx("v", probes, accuracy).alias("b")
-    )
-    # Groups too small for the margin to span several ranks are ranked whole;
-    # such a group has fewer than min_slack / margin values.
-    narrow = F.col("n") * F.lit(margin) >= F.lit(float(min_slack))
-    targets = []
-    for i, q in enumerate(fractions):
-        pos = F.lit(q) * (F.col("n") - 1)
-        targets.append(
-            F.struct(
-                F.lit(i).alias("qi"),
-                pos.alias("pos"),
-                F.floor(pos).cast("bigint").alias("lo"),
-                F.least(F.floor(pos).cast("bigint") + 1, F.col("n") - 1).alias("hi"),
-                F.when(narrow, F.col("b")[2 * i]).otherwise(F.lit(float("-inf"))).alias("low"),
-                F.when(narrow, F.col("b")[2 * i + 1]).otherwise(F.lit(float("inf"))).alias("high"),
-            )
-        )
-    per_q = stats.select(*keys, "n", F.explode(F.array(*targets)).alias("t")).select(*keys, "n", "t.*")
-    joined = _join_null_safe(vals, per_q, keys)
-    below = joined.groupBy(*keys, "qi").agg(
-        F.count_if(F.col("v") < F.col("low")).alias("below"),
-        F.count_if((F.col("v") >= F.col("low")) & (F.col("v") <= F.col("high"))).alias("inside"),
-    )
-    ranked = (
-        _join_null_safe(
-            joined.where((F.col("v") >= F.col("low")) & (F.col("v") <= F.col("high"))), below, keys + ["qi"]
-        )
-        .withColumn(
-            "rank",
-            F.col("below") + F.row_number().over(Window.partitionBy(*keys, "qi").orderBy("v")) - 1,
-        )
-        .where((F.col("rank") == F.col("lo")) | (F.col("rank") == F.col("hi")))
-    )
-    picked = ranked.groupBy(*keys, "qi", "n", "pos", "lo", "below", "inside").agg(
-        F.max(F.when(F.col("rank") == F.col("lo"), F.col("v"))).alias("v_lo"),
-        F.max(F.when(F.col("rank") == F.col("hi"), F.col("v"))).alias("v_hi"),
+    v = F.col(value).cast("double")
+    vals = df.where(v.isNotNull()).select(*keys, v.alias("v"), F.floor(v / F.lit(width)).alias("interval"))
+    counts = vals.groupBy(*keys, "interval").agg(F.count(F.lit(1)).alias("count"))
+    upto = Window.partitionBy(*keys).orderBy("interval").rowsBetween(Window.unboundedPreceding, 0)
+    placed = counts.select(
+        *keys,
+        "interval",
+        F.sum("count").over(Window.partitionBy(*keys)).alias("n"),
+        (F.sum("count").over(upto) - F.col("count")).alias("first"),
+        F.sum("count").over(upto).alias("end"),
     )
-    value_at = F.col("v_lo") + (F.col("pos") - F.col("lo")) * (F.col("v_hi") - F.col("v_lo"))
-    checked = F.when(
-        F.col("v_lo").isNull() | F.col("v_hi").isNull(),
-        F.raise_error(F.lit("percentile bracket missed its rank")),
-    ).otherwise(value_at)
-    wide = picked.groupBy(*keys, "n").pivot("qi", list(range(len(fractions)))).agg(F.first(checked))
-    return wide.select(*keys, "n", *[F.col(str(i)).alias(name) for i, name in enumerate(names)])
+    pos = [F.lit(q) * (F.col("n") - 1) for q in fractions]
+    low = [F.floor(p).cast("bigint") for p in pos]
+    high = [F.least(r + 1, F.col("n") - 1) for r in low]
+    holds = lambda r: (r >= F.col("first")) & (r < F.col("end"))
+    needed = F.lit(False)
+    for r in low + high:
+        needed = needed | holds(r)
+    inside = _join_null_safe(vals, placed.where(needed).drop("end"), [*keys, "interval"])
+    same = inside.groupBy(*keys, "interval", "n", "first", "v").agg(F.count(F.lit(1)).alias("count"))
+    upto = Window.partitionBy(*keys, "interval").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    end = F.col("first") + F.sum("count").over(upto)
+    ranked = same.select(*keys, "n", "v", (end - F.col("count")).alias("first"), end.alias("end"))
+    at = lambda r: F.max(F.when(holds(r), F.col("v")))
+    ends = [at(r).alias(f"{side}{i}") for side, ranks in (("lo", low), ("hi", high)) for i, r in enumerate(ranks)]
+    found = ranked.groupBy(*keys, "n").agg(*ends)
+    return found.select(*keys, "n", *[
+        (F.col(f"lo{i}") + (p - r) * (F.col(f"hi{i}") - F.col(f"lo{i}"))).alias(name)
+        for i, (p, r, name) in enumerate(zip(pos, low, names))
+    ])

@@ -216,7 +216,7 @@ def daily_order_forecast(t: OrderTables, horizon_days: int = 28, history_weeks:
 
 
 @table_job
-def approx_customers_by_state(t: OrderTables, lg_config_k: int = 12) -> DataFrame:
+def approx_customers_by_state(t: OrderTables, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct ordering customer ids per state, for data too large for exact counts.
 
     Each state keeps a mergeable HyperLogLog sketch (``2**lg_config_k`` buckets,

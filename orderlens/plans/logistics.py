@@ -262,7 +262,9 @@ def delivery_days_percentiles_by_state(t: OrderTables) -> DataFrame:
     so no task ever holds all delivery times of one state.
     """
     return (
-        exact_percentiles(_state_delivery_days(t), ["state"], "delivery_days", [0.5, 0.9], ["p50_days", "p90_days"])
+        exact_percentiles(
+            _state_delivery_days(t), ["state"], "delivery_days", [0.5, 0.9], ["p50_days", "p90_days"], width=1 / 1440
+        )
         .select("state", F.col("n").alias("orders"), "p50_days", "p90_days")
         .orderBy(asc_nulls_last("state"))
     )

@@ -5,11 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from orderlens.plans import demand, logistics, quality, revenue
 from orderlens.session import fresh_work_dir
-from orderlens.sources import storage
 from orderlens.sources.tables import OrderTables, table_job
 
 # The pack's analyses, in report order, with their default parameters.
@@ -37,34 +35,18 @@ PACK = (
 )
 
 
-def storable(df: DataFrame) -> DataFrame:
-    """Day-time interval columns as exact decimal seconds, since Parquet has no interval type."""
-    return df.select(
-        *[
-            F.col(f.name).cast("decimal(18,6)").alias(f.name)
-            if isinstance(f.dataType, T.DayTimeIntervalType)
-            else F.col(f.name)
-            for f in df.schema.fields
-        ]
-    )
-
-
 @table_job
 def run_analysis_pack(t: OrderTables, out_dir: str | None = None) -> DataFrame:
     """Run the pack and write each result to ``out_dir/<name>``; return rows written per analysis.
 
-    A result counts as done when its folder holds Spark's ``_SUCCESS`` marker;
-    a rerun with the same ``out_dir`` skips those and rewrites the others, so a
-    run stopped halfway completes without touching finished results. Results
-    are deterministic, so reruns on unchanged tables are identical.
+    Every run computes all analyses and replaces the results of an earlier one.
     """
     spark = t.spark
     out = out_dir or fresh_work_dir(spark, "analysis_pack")
     counts = None
     for name, fn in PACK:
         path = f"{out}/{name}"
-        if not storage.exists(spark, f"{path}/_SUCCESS"):
-            storable(fn(t)).write.mode("overwrite").parquet(path)
+        fn(t).write.mode("overwrite").parquet(path)
         one = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("query_name"), "rows"
         )

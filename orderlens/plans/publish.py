@@ -62,6 +62,11 @@ LOADED_SCHEMA = T.StructType(
 )
 
 
+def _last_states(markers: list[str]) -> dict[str, str]:
+    """The latest committed state of every unit, from markers ``<run>_<unit>_<rows>_<hash>``."""
+    return {m.split("_")[1]: m.split("_", 1)[1] for m in sorted(markers)}
+
+
 @table_job
 def incremental_order_load(
     t: OrderTables,
@@ -71,13 +76,14 @@ def incremental_order_load(
 ) -> DataFrame:
     """Load orders into ``target_dir/orders`` by calendar day of purchase, oldest first.
 
-    Each purchase day is its own partition and its own commit marker in
-    ``target_dir/_committed``. A batch writes up to ``days_per_batch``
-    uncommitted days with dynamic partition overwrite, then commits them, so a
-    restart rewrites at most the days of the interrupted batch and never
-    duplicates rows. Orders without a purchase time go unchanged to
-    ``target_dir/quarantine``. ``stop_after_batches`` ends the run early, as a
-    stop would. Returns the loaded table.
+    Each purchase day is its own partition and has commit markers in
+    ``target_dir/_committed`` that name its row count and a hash of its rows. A
+    batch writes up to ``days_per_batch`` days that are new or have changed since
+    they were committed, with dynamic partition overwrite, then commits them: a
+    restart never duplicates rows, and orders that arrive late for an old day
+    are loaded by the next run. Orders without a purchase time go unchanged to
+    ``target_dir/quarantine``, by the same rule. ``stop_after_batches`` ends the
+    run early, as a stop would. Returns the loaded table.
     """
     spark = t.spark
     target = target_dir or fresh_work_dir(spark, "order_load")
@@ -86,21 +92,27 @@ def incremental_order_load(
     orders = t.order_headers.select(*ORDER_COLUMNS)
     ts = F.col("order_purchase_timestamp")
 
-    if not storage.exists(spark, f"{committed_dir}/quarantine"):
+    # One row per purchase day: a calendar-sized list.
+    row_hash = F.xxhash64(*ORDER_COLUMNS).cast("decimal(38,0)")
+    found = orders.groupBy(ts.cast("date").alias("d")).agg(F.count(F.lit(1)).alias("n"), F.sum(row_hash).alias("h"))
+    states = {r.d: f"{r.d or 'quarantine'}_{r.n}_{r.h}" for r in found.collect()}
+    done = _last_states(storage.list_names(spark, committed_dir))
+    changed = {d: state for d, state in states.items() if done.get(str(d or "quarantine")) != state}
+    next_no = 1 + max((int(n.split("_", 1)[0]) for n in storage.list_names(spark, committed_dir)), default=0)
+    if None in changed or not storage.exists(spark, f"{target}/quarantine"):
         orders.where(ts.isNull()).write.mode("overwrite").parquet(f"{target}/quarantine")
-        storage.touch(spark, f"{committed_dir}/quarantine")
+        if None in changed:
+            storage.touch(spark, f"{committed_dir}/{next_no:08d}_{changed[None]}")
 
-    # One row per purchase day: a calendar-sized list.
-    days = sorted(r.d for r in orders.where(ts.isNotNull()).select(ts.cast("date").alias("d")).distinct().collect())
-    done = set(storage.list_names(spark, committed_dir))
-    pending = [d for d in days if d.isoformat() not in done]
+    pending = sorted(d for d in changed if d is not None)
     batches = [pending[i : i + days_per_batch] for i in range(0, len(pending), days_per_batch)]
     for n, batch in enumerate(batches):
         if stop_after_batches is not None and n >= stop_after_batches:
             break
-        lo = dt.datetime.combine(batch[0], dt.time())
-        hi = dt.datetime.combine(batch[-1] + dt.timedelta(days=1), dt.time())
-        rows = orders.where((ts >= F.lit(lo)) & (ts < F.lit(hi))).withColumn("purchase_date", ts.cast("date"))
+        # Wall-clock bounds: a Python datetime would be shifted by the session's time zone.
+        lo = F.lit(f"{batch[0]} 00:00:00").cast("timestamp_ntz")
+        hi = F.lit(f"{batch[-1] + dt.timedelta(days=1)} 00:00:00").cast("timestamp_ntz")
+        rows = orders.where((ts >= lo) & (ts < hi)).withColumn("purchase_date", ts.cast("date"))
         rows = rows.where(F.col("purchase_date").isin(batch))
         (
             rows.write.mode("overwrite")
@@ -109,7 +121,7 @@ def incremental_order_load(
             .parquet(loaded_dir)
         )
         for d in batch:
-            storage.touch(spark, f"{committed_dir}/{d.isoformat()}")
+            storage.touch(spark, f"{committed_dir}/{next_no:08d}_{changed[d]}")
     if not storage.exists(spark, loaded_dir):
         return spark.createDataFrame([], TABLE_SCHEMAS["order_headers"])
     return spark.read.schema(LOADED_SCHEMA).parquet(loaded_dir).select(*ORDER_COLUMNS)
@@ -135,21 +147,23 @@ EXPORT_SCHEMA = T.StructType(
 
 @table_job
 def export_enriched_items_by_month(
-    t: OrderTables, target_dir: str | None = None, months: list[dt.date] | None = None
+    t: OrderTables, target_dir: str | None = None, months: list[dt.date | None] | None = None
 ) -> DataFrame:
     """Write the line-grain fact table partitioned by purchase month and read it back.
 
-    Lines without a purchase time form the null-month partition. With dynamic
-    partition overwrite a rewrite replaces only the months it contains; pass
-    ``months`` to rewrite just those.
+    Lines without a purchase time form the null-month partition. A full write
+    replaces the whole export, so months without lines disappear from it. Pass
+    ``months`` (``None`` names the null month) to replace just those that still
+    have lines.
     """
     target = target_dir or fresh_work_dir(t.spark, "enriched_items")
     rows = order_items_enriched(t).withColumn("purchase_month", month_start("order_purchase_timestamp"))
     if months is not None:
-        rows = rows.where(F.col("purchase_month").isin(months))
+        named = F.col("purchase_month").isin([m for m in months if m is not None])
+        rows = rows.where(F.coalesce(named, F.lit(None in months)))
     (
         rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if months is None else "dynamic")
         .partitionBy("purchase_month")
         .parquet(target)
     )
@@ -180,19 +194,23 @@ def current_order_status(
     the latest event per order wins (status_time, then received_at, then
     status), so late, repeated or reordered events never regress a status.
     Version ``n`` is written to ``state_dir/state/v=n`` and then committed with
-    a marker naming its batch; a restart resumes after the last committed batch
-    and re-reads its version from storage, so lineage never grows.
+    a marker naming its batch. Batches that have changed since they were committed
+    are merged again, so events that arrive later for an old period are not missed;
+    merging an event twice changes nothing. Versions are re-read from storage, so
+    lineage never grows.
     """
     spark = t.spark
     root = state_dir or fresh_work_dir(spark, "current_status")
     commits_dir = f"{root}/_commits"
     feed = t.order_status_log.select("order_id", "order_status", "status_time", "received_at")
     period = F.date_trunc(batch_unit, "received_at")
-    keys = sorted(r.p for r in feed.select(period.alias("p")).distinct().collect())
+    row_hash = F.xxhash64(*feed.columns).cast("decimal(38,0)")
+    found = feed.groupBy(period.alias("p")).agg(F.count(F.lit(1)).alias("n"), F.sum(row_hash).alias("h"))
+    states = {r.p: f"{r.p.strftime('%Y%m%dT%H%M%S')}_{r.n}_{r.h}" for r in found.collect()}
     commits = storage.list_names(spark, commits_dir)
+    done = _last_states(commits)
     version = len(commits)
-    last_key = commits[-1].split("_", 1)[1] if commits else None
-    pending = [k for k in keys if last_key is None or k.strftime("%Y%m%dT%H%M%S") > last_key]
+    pending = sorted(p for p, state in states.items() if done.get(state.split("_")[0]) != state)
     for n, key in enumerate(pending):
         if stop_after_batches is not None and n >= stop_after_batches:
             break
@@ -200,7 +218,7 @@ def current_order_status(
         if version:
             batch = batch.unionByName(spark.read.schema(STATE_SCHEMA).parquet(f"{root}/state/v={version - 1}"))
         latest_status(batch).write.mode("overwrite").parquet(f"{root}/state/v={version}")
-        storage.touch(spark, f"{commits_dir}/{version:08d}_{key.strftime('%Y%m%dT%H%M%S')}")
+        storage.touch(spark, f"{commits_dir}/{version:08d}_{states[key]}")
         version += 1
     if version == 0:
         return spark.createDataFrame([], STATE_SCHEMA).drop("received_at")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,10 +32,10 @@ def payment_growth(
     their rows), so only payments of qualifying orders are aggregated.
     """
     first, last = min(base_year, next_year), max(base_year, next_year)
-    lo = dt.datetime(first, 1, 1)
-    hi = dt.datetime(last + 1, 1, 1)
+    # Wall-clock bounds: a Python datetime would be shifted by the session's time zone.
+    lo, hi = (F.lit(f"{year}-01-01 00:00:00").cast("timestamp_ntz") for year in (first, last + 1))
     orders = (
-        t.order_headers.where((F.col(TS) >= F.lit(lo)) & (F.col(TS) < F.lit(hi)))
+        t.order_headers.where((F.col(TS) >= lo) & (F.col(TS) < hi))
         .where(F.year(TS).isin(base_year, next_year) & F.month(TS).between(months[0], months[1]))
         .select("order_id", F.year(TS).alias("y"))
     )
