@@ -38,7 +38,7 @@ CACHED_WORDS = 400_000
 # white space after another character starts a new pre-token.
 SPACED_WORD = re.compile(r"[ \t\r\n]*[^ \t\r\n]+|[ \t\r\n]+")
 # Rarer white space followed by common white space: only there the rule above fails.
-MIXED_SPACE = re.compile(r"[\x0b\x0c\x1c-\x1f\x85\xa0  -     　][ \t\r\n]")
+MIXED_SPACE = re.compile(r"[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000][ \t\r\n]")
 
 
 def pack(values: np.ndarray, width: int) -> bytes:
