@@ -1,21 +1,22 @@
 """Byte-level BPE encoding and decoding of whole documents.
 
-Long texts are cut into overlapping chunks that are pre-tokenised in parallel.
-Two neighbouring chunks are stitched at the first pre-token boundary both of
-them find in their overlap: from there on the later chunk splits the text as one
-pass over the whole text would. The pieces between the stitches are then encoded
-in parallel. Where an overlap holds no common boundary (one endless word), the
-two chunks stay one piece, so the result never depends on the chunk size.
-
-A null text encodes like an empty one, to no ids. Repeated long texts are encoded
-once. Special-token strings in a text are ordinary text.
+Long texts are cut into overlapping chunks that are worked on in parallel. Both
+neighbours pre-tokenise their overlap and stitch at its first boundary that lies
+there wherever pre-tokenising began: from there on the later chunk splits the text
+as one pass over the whole text would. As both see the same overlap, they agree
+without exchanging anything, and each encodes its piece between two stitches. Where
+an overlap holds no such boundary (one endless word), the chunks stay one piece and
+are encoded together, so the result never depends on the chunk size.
+
+A null text encodes like an empty one, to no ids. Repeated rows each get their ids.
+Special-token strings in a text are ordinary text.
 """
 
 from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -33,8 +34,8 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
 CHUNK_CHARS = 16_384
 OVERLAP_CHARS = 1_024
-# A contraction such as 'll needs this many characters to be told from a quote and a letter.
-CUT_OFF_CHARS = 3
+# No pre-token goes on from a letter, digit or other visible character across these places.
+SURE_BOUNDARY = r"(?<=\p{L})(?!\p{L})|(?<=\p{N})(?!\p{N})|(?<=[^\s\x1c-\x1f])(?=[\x20\t\n\r])"
 
 
 def default_ranks_path() -> str:
@@ -58,39 +59,22 @@ def _encoded(encoding: tiktoken.Encoding, text: str) -> bytes:
     return np.asarray(encoding.encode_ordinary(text), dtype="<u4").tobytes()
 
 
-def chunk_boundaries(text: str, first: bool, last: bool) -> tuple[list[int], list[int], int]:
-    """Pre-token boundaries of one chunk in its two overlaps, and its first certain boundary.
+def stitch(overlap: str) -> int | None:
+    """The first pre-token boundary of ``overlap`` that any chunk holding it finds, if there is one.
 
-    Only boundaries after a character that is not white space are kept: a piece
-    ending there splits the same way alone as inside the text. A white-space
-    character after any other character always starts a pre-token, wherever the
-    chunk began, so the first such place is certain (-1: none; 0 for the first chunk).
+    The last character is left out, as what follows it is not known.
     """
-    ends = np.fromiter((m.end() for m in regex.finditer(SPLIT_PATTERN, text)), np.int64)
-    if not last:
-        ends = ends[ends <= len(text) - CUT_OFF_CHARS]
-    ends = ends[[not text[e - 1].isspace() for e in ends]] if len(ends) else ends
-    certain = regex.search(r"(?<=\S)(?<![\x1c-\x1f])\s", text)
-    head = ends[ends < OVERLAP_CHARS] if not first else ends[:0]
-    tail = ends[ends >= CHUNK_CHARS] if not last else ends[:0]
-    return head.tolist(), tail.tolist(), 0 if first else certain.start() if certain else -1
-
-
-def stitches(chunks: pd.DataFrame) -> list[int]:
-    """Places to cut one text, given its chunks' boundaries in order."""
-    cuts: list[int] = []
-    before: list[int] = []
-    certain_from = -1
-    for no, head, tail, certain in chunks.sort_values("no")[["no", "head", "tail", "certain"]].itertuples(index=False):
-        start = int(no) * CHUNK_CHARS
-        known = start + certain if certain >= 0 else -1
-        if certain_from >= 0:
-            common = sorted({b for b in before if b >= certain_from} & {start + int(b) for b in head})
-            if common:
-                cuts.append(common[0])
-                known = common[0] if known < 0 else min(known, common[0])
-        before, certain_from = [start + int(b) for b in tail], known
-    return cuts
+    sure = {m.start() for m in regex.finditer(SURE_BOUNDARY, overlap)}
+    ends = (m.end() for m in regex.finditer(SPLIT_PATTERN, overlap))
+    return next((e for e in ends if e in sure and e < len(overlap)), None)
+
+
+def own_piece(chunk: str, first: bool, last: bool) -> tuple[str, bool, bool]:
+    """The part of ``chunk`` between its stitches, and whether it is stitched before and after."""
+    begin = 0 if first else stitch(chunk[:OVERLAP_CHARS])
+    after = None if last else stitch(chunk[CHUNK_CHARS:])
+    end = len(chunk) if last else CHUNK_CHARS + (after or 0)
+    return chunk[begin or 0 : end], begin is not None, last or after is not None
 
 
 def encode(
@@ -100,75 +84,70 @@ def encode(
     ranks = _broadcast_ranks(docs.sparkSession, ranks_path)
     rows = docs.select(*id_columns, F.coalesce(F.col(text), F.lit("")).alias("_text"))
     is_long = F.length("_text") > CHUNK_CHARS
-    ids = [rows.schema[c] for c in id_columns]
 
-    def encode_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("binary")
+    def token_ids(texts: pd.Series) -> pd.Series:
         encoding = _encoding(ranks.value)
-        for batch in batches:
-            batch["token_ids"] = [_encoded(encoding, t) for t in batch.pop("_text")]
-            yield batch
-
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ids) + ", token_ids binary"
-    short = rows.where(~is_long).mapInPandas(encode_texts, schema)
-
-    keyed = rows.where(is_long).withColumn("_key", F.sha2("_text", 256))
-    long_ids = encode_long_texts(keyed.select("_key", "_text"), ranks)
-    return short.unionByName(keyed.select(*id_columns, "_key").join(long_ids, "_key").drop("_key"))
-
-
-def encode_long_texts(texts: DataFrame, ranks) -> DataFrame:
-    """``_key, token_ids`` of each distinct text in ``_key, _text``, encoded piece by piece."""
-    texts = texts.dropDuplicates(["_key"])
-
-    def cut_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for key, text in zip(batch["_key"], batch["_text"]):
-                starts = range(0, len(text), CHUNK_CHARS)
-                yield pd.DataFrame({
-                    "_key": key,
-                    "no": range(len(starts)),
-                    "last": [s + CHUNK_CHARS >= len(text) for s in starts],
-                    "chunk": [text[s : s + CHUNK_CHARS + OVERLAP_CHARS] for s in starts],
-                })
-
-    def pre_tokenise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [chunk_boundaries(c, no == 0, last) for c, no, last in zip(batch["chunk"], batch["no"], batch["last"])]
-            yield batch[["_key", "no"]].assign(
-                head=[f[0] for f in found], tail=[f[1] for f in found], certain=[f[2] for f in found]
-            )
-
-    def stitch(chunks: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"_key": [chunks["_key"].iloc[0]], "cuts": [stitches(chunks)]})
-
-    def cut_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for key, text, cuts in zip(batch["_key"], batch["_text"], batch["cuts"]):
-                edges = [0, *map(int, cuts), len(text)]
-                yield pd.DataFrame({
-                    "_key": key, "no": range(len(edges) - 1), "piece": [text[a:b] for a, b in zip(edges, edges[1:])]
-                })
-
-    def encode_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return texts.map(lambda t: _encoded(encoding, t))
+
+    short = rows.where(~is_long).select(*id_columns, token_ids("_text").alias("token_ids"))
+    return short.unionByName(encode_long_texts(rows.where(is_long), id_columns, ranks))
+
+
+def encode_long_texts(rows: DataFrame, id_columns: tuple[str, ...], ranks) -> DataFrame:
+    """``id_columns, token_ids`` of each row of ``id_columns, _text``, encoded chunk by chunk.
+
+    A text is shuffled once, as chunks, and its ids once. Chunks of rows that are equal
+    in all columns are counted before the shuffle and encoded once.
+    """
+
+    @F.pandas_udf("array<string>")
+    def overlapping_chunks(texts: pd.Series) -> pd.Series:
+        width = CHUNK_CHARS + OVERLAP_CHARS
+        return texts.map(lambda t: [t[at : at + width] for at in range(0, len(t), CHUNK_CHARS)])
+
+    @F.pandas_udf("stitched boolean, ids binary, open string")
+    def encode_chunks(chunks: pd.Series, firsts: pd.Series, lasts: pd.Series) -> pd.DataFrame:
+        encoding = _encoding(ranks.value)
+        found = [own_piece(*row) for row in zip(chunks, firsts, lasts)]
+        return pd.DataFrame({
+            "stitched": [before for _, before, _ in found],
+            "ids": [_encoded(encoding, piece) if before and after else None for piece, before, after in found],
+            "open": [None if before and after else piece for piece, before, after in found],
+        })
+
+    @F.pandas_udf("binary")
+    def join_pieces(stitched: pd.Series, ids: pd.Series, unfinished: pd.Series) -> pd.Series:
         encoding = _encoding(ranks.value)
-        for batch in batches:
-            batch["ids"] = [_encoded(encoding, t) for t in batch.pop("piece")]
-            yield batch
-
-    def join_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            batch["token_ids"] = [b"".join(p["ids"] for p in pieces) for pieces in batch.pop("pieces")]
-            yield batch
-
-    chunks = texts.mapInPandas(cut_chunks, "_key string, no int, last boolean, chunk string")
-    boundaries = chunks.repartition("_key", "no").mapInPandas(
-        pre_tokenise, "_key string, no int, head array<int>, tail array<int>, certain int"
+        return pd.Series([_joined(encoding, zip(*row)) for row in zip(stitched, ids, unfinished)], dtype=object)
+
+    cut = rows.select(*id_columns, F.sha2("_text", 256).alias("_key"), overlapping_chunks("_text").alias("_chunks"))
+    chunks = cut.select(*id_columns, "_key", F.size("_chunks").alias("_size"), F.posexplode("_chunks").alias("_no", "_chunk"))
+    key = [*id_columns, "_key"]
+    chunks = chunks.groupBy(*key, "_no", "_size").agg(F.first("_chunk").alias("_chunk"), F.count("*").alias("_copies"))
+    piece = encode_chunks("_chunk", F.col("_no") == 0, F.col("_no") == F.col("_size") - 1)
+    encoded = chunks.select(*key, "_no", "_copies", piece.alias("_piece"))
+    pieces = F.sort_array(F.collect_list(F.struct("_no", "_piece.*"))).alias("_pieces")
+    gathered = encoded.groupBy(*key).agg(pieces, F.max("_copies").alias("_copies"))
+    joined = gathered.select(
+        *id_columns, "_copies", join_pieces("_pieces.stitched", "_pieces.ids", "_pieces.open").alias("token_ids")
     )
-    cuts = boundaries.groupBy("_key").applyInPandas(stitch, "_key string, cuts array<bigint>")
-    pieces = texts.join(cuts, "_key").mapInPandas(cut_pieces, "_key string, no int, piece string")
-    encoded = pieces.repartition("_key", "no").mapInPandas(encode_pieces, "_key string, no int, ids binary")
-    gathered = encoded.groupBy("_key").agg(F.sort_array(F.collect_list(F.struct("no", "ids"))).alias("pieces"))
-    return gathered.mapInPandas(join_pieces, "_key string, token_ids binary")
+    return joined.select(*id_columns, "token_ids", F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy")).drop("_copy")
+
+
+def _joined(encoding: tiktoken.Encoding, pieces: Iterable[tuple[bool, bytes | None, str | None]]) -> bytes:
+    """Ids of one text from its pieces in order; pieces without a stitch between them are encoded as one."""
+    out: list[bytes] = []
+    unfinished = ""
+    for stitched, ids, text in pieces:
+        if stitched:
+            out.append(_encoded(encoding, unfinished))
+            unfinished = ""
+        if ids is not None:
+            out.append(ids)
+        else:
+            unfinished += text
+    return b"".join([*out, _encoded(encoding, unfinished)])
 
 
 def decode(encoded: DataFrame, ranks_path: str | None = None) -> DataFrame:

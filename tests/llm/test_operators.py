@@ -61,6 +61,20 @@ def none(spark):
     return spark.createDataFrame([], DOCS)
 
 
+def test_bpe_chunks_of_any_text_encode_like_one_pass(spark):
+    """Long texts that are hard to cut, each twice, one with a null id; made up for the test."""
+    rng = random.Random(7)
+    parts = ["word", " ", "  ", "\n", "'s", "'ll", "'", "12", "é", "\u0301", "。", "漢字", "!?", "\t", "\x1c", "\x85", "\u3000", "😀"]
+    texts = ["".join(rng.choice(parts) for _ in range(25_000)) for _ in range(4)]
+    texts += ["x" * 40_000, "'" * 17_000 + "s" * 17_000 + " end", " " * 40_000, "a b" * 6_000 + "!" * 20_000 + " c" * 9_000]
+    big = 2**60 + 1
+    rows = [(big + i, t) for i, t in enumerate(texts)] * 2 + [(None, texts[0])]
+    with open(bpe.default_ranks_path(), "rb") as f:
+        encoding = bpe._encoding(f.read())
+    got = Counter((r.doc_id, bytes(r.token_ids)) for r in bpe.encode(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert got == Counter((i, bpe._encoded(encoding, t)) for i, t in rows)
+
+
 def test_bpe_matches_one_pass_and_decodes(docs, rows, none):
     with open(bpe.default_ranks_path(), "rb") as f:
         encoding = bpe._encoding(f.read())
