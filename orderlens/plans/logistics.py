@@ -10,10 +10,11 @@ from orderlens.functions.expressions import (
     elapsed_seconds,
     mean2,
     mean_days2,
+    month_start,
     pct2,
     seconds_to_days,
 )
-from orderlens.functions.sql_text import round_days_sql, round_ratio_sql, micros_between_sql
+from orderlens.functions.sql_text import micros_between_sql, money_ratio_pct_sql, round_days_sql, round_ratio_sql
 from orderlens.operators.quantiles import exact_percentiles
 from orderlens.operators.ranking import (
     asc_nulls_last,
@@ -161,7 +162,7 @@ def fastest_vs_estimate(t: OrderTables, k: int = 5) -> DataFrame:
 
 
 def delivered_orders(t: OrderTables) -> DataFrame:
-    """Orders with purchase, delivery and estimate known: id, customer, seconds, days, late flag."""
+    """Orders with purchase, delivery and estimate known: id, customer, purchase month, seconds, days, late flag."""
     o = t.order_headers.where(
         F.col(PURCHASED).isNotNull() & F.col(DELIVERED).isNotNull() & F.col(ESTIMATED).isNotNull()
     )
@@ -169,6 +170,7 @@ def delivered_orders(t: OrderTables) -> DataFrame:
     return o.select(
         "order_id",
         "customer_id",
+        month_start(PURCHASED).alias("month"),
         secs.alias("delivery_seconds"),
         seconds_to_days(secs).alias("delivery_days"),
         (F.col(DELIVERED) > F.col(ESTIMATED)).alias("late"),
@@ -215,12 +217,44 @@ def delivery_sla_by_city(t: OrderTables) -> DataFrame:
     return _sla_by_customer(t, [("customer_city", "city"), ("customer_state", "state")])
 
 
+def _delivered_by_seller(t: OrderTables) -> DataFrame:
+    """Delivered orders, once per distinct seller of their lines."""
+    sellers = t.order_items.select("order_id", "seller_id").distinct()
+    return delivered_orders(t).drop("customer_id").join(sellers, "order_id")
+
+
 @table_job
 def delivery_sla_by_seller(t: OrderTables) -> DataFrame:
     """Delivery performance per seller, each order counted once per seller it involves."""
-    sellers = t.order_items.select("order_id", "seller_id").distinct()
-    pairs = delivered_orders(t).drop("customer_id").join(sellers, "order_id")
-    return sla_measures(pairs, ["seller_id"])
+    return sla_measures(_delivered_by_seller(t), ["seller_id"])
+
+
+@table_job
+def seller_sla_trend(t: OrderTables) -> DataFrame:
+    """Late share and mean delivery days per seller and purchase month, to see whether delays shrink."""
+    return sla_measures(_delivered_by_seller(t), ["seller_id", "month"]).drop("stddev_delivery_days")
+
+
+@table_job
+def category_freight_ratio(t: OrderTables) -> DataFrame:
+    """Freight as a share of line price per category, over the lines whose freight is known.
+
+    Lines are summed per product before the product lookup. The share may exceed 100;
+    it is null where the lines cost nothing.
+    """
+    per_product = t.order_items.where("freight_value IS NOT NULL").groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("price").alias("revenue"), F.sum("freight_value").alias("freight")
+    )
+    products = t.products.where("product_category_name IS NOT NULL")
+    sums = per_product.join(products.select("product_id", F.col("product_category_name").alias("category")), "product_id")
+    sums = sums.groupBy("category").agg(
+        F.sum("lines").alias("lines"),
+        F.sum("revenue").cast(MONEY).alias("revenue"),
+        F.sum("freight").cast(MONEY).alias("freight"),
+    )
+    # In cents, so that the exact division works on whole numbers.
+    cents = lambda c: (F.col(c) * 100).cast("decimal(20,0)")
+    return sums.withColumn("freight_pct", pct2(cents("freight"), cents("revenue"))).orderBy("category")
 
 
 @table_job
@@ -449,3 +483,27 @@ DELIVERY_SLA_BY_CATEGORY_SQL = _sla_sql(
 DELIVERY_SLA_BY_PAYMENT_TYPE_SQL = _sla_sql(
     "g.payment_type", "join (select order_id, payment_type from payments) g using (order_id)"
 )
+
+SELLER_SLA_TREND_SQL = f"""
+with sellers as (select distinct order_id, seller_id from order_items),
+delivered as (
+  select s.seller_id, cast(date_trunc('month', o.order_purchase_timestamp) as date) as month,
+         o.order_delivered_customer_date > o.order_estimated_delivery_date as late,
+         {micros_between_sql("o.order_purchase_timestamp", "o.order_delivered_customer_date")} as micros
+  from order_headers o join sellers s using (order_id)
+  where o.order_purchase_timestamp is not null and o.order_delivered_customer_date is not null
+    and o.order_estimated_delivery_date is not null
+)
+select seller_id, month, count(*) as delivered_orders, count(*) filter (where late) as late_orders,
+       {round_ratio_sql("100 * count(*) filter (where late)", "count(*)")} as late_pct,
+       {round_days_sql("sum(micros)", "count(*)")} as avg_delivery_days
+from delivered group by 1, 2
+"""
+
+CATEGORY_FREIGHT_RATIO_SQL = f"""
+select p.product_category_name as category, count(*) as lines, cast(sum(i.price) as decimal(18,2)) as revenue,
+       cast(sum(i.freight_value) as decimal(18,2)) as freight,
+       {money_ratio_pct_sql("sum(i.freight_value)", "sum(i.price)")} as freight_pct
+from order_items i join products p using (product_id)
+where i.freight_value is not null and p.product_category_name is not null group by 1
+"""

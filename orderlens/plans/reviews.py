@@ -59,6 +59,13 @@ def review_score_by_state(t: OrderTables) -> DataFrame:
     return _score_summary(_per_order_scores(t).join(orders, "order_id"), ["state"], with_low=False)
 
 
+@table_job
+def review_score_by_seller(t: OrderTables) -> DataFrame:
+    """Review count and mean score per seller; a review counts once for every seller of its order."""
+    sellers = t.order_items.select("order_id", "seller_id").distinct()
+    return _score_summary(_per_order_scores(t).join(sellers, "order_id"), ["seller_id"], with_low=False)
+
+
 @table_job
 def review_answer_hours_by_month(t: OrderTables) -> DataFrame:
     """Per month of review creation: reviews, answered reviews and mean hours to answer."""
@@ -127,3 +134,8 @@ select cast(date_trunc('month', review_creation_date) as date) as month, count(*
        avg(date_diff('microsecond', review_creation_date, review_answer_timestamp)) / 3600e6 as mean_answer_hours
 from order_reviews group by 1
 """
+
+REVIEW_SCORE_BY_SELLER_SQL = f"""
+select s.seller_id, count(*) as reviews, {round_ratio_sql("sum(r.review_score)", "count(r.review_score)")} as avg_score
+from order_reviews r join (select distinct order_id, seller_id from order_items) s using (order_id) group by 1
+"""

@@ -3,11 +3,12 @@ with the order snapshot."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.expressions import pct2
+from orderlens.functions.expressions import elapsed_seconds, pct2
 from orderlens.functions.sql_text import round_ratio_sql
+from orderlens.operators.quantiles import exact_percentiles
 from orderlens.operators.ranking import asc_nulls_last
 from orderlens.sources.tables import OrderTables, table_job
 
@@ -94,6 +95,34 @@ def late_events_report(t: OrderTables, late_after_hours: int = 24) -> DataFrame:
     )
 
 
+def status_stays(events: DataFrame) -> DataFrame:
+    """``source_system, order_status, hours`` of every ended stay of an order in a status.
+
+    Consecutive events of one status are one stay, which takes the source system of its
+    first event. Events without a time cannot be placed and are left out.
+    """
+    first = F.min(F.struct("received_at", "source_system")).alias("first")
+    known = events.where("status_time IS NOT NULL").groupBy(*EVENT_KEY).agg(first)
+    in_order = Window.partitionBy("order_id").orderBy("status_time", "order_status")
+    before = F.lag(F.struct("order_status")).over(in_order)
+    begins = known.withColumn("before", before).where("before IS NULL OR NOT before.order_status <=> order_status")
+    stays = begins.withColumn("until", F.lead("status_time").over(in_order)).where("until IS NOT NULL")
+    hours = elapsed_seconds("status_time", "until").cast("double") / 3600
+    return stays.select("first.source_system", "order_status", hours.alias("hours"))
+
+
+@table_job
+def status_dwell_times(t: OrderTables) -> DataFrame:
+    """Mean, median and 90th percentile of the hours orders stay in a status, per source system."""
+    keys = ["source_system", "order_status"]
+    stays = status_stays(t.order_status_log)
+    ranks = exact_percentiles(stays, keys, "hours", [0.5, 0.9], ["p50_hours", "p90_hours"], width=1 / 60)
+    ranks = ranks.select(F.struct(*keys).alias("k"), "p50_hours", "p90_hours")
+    means = stays.groupBy(*keys).agg(F.count(F.lit(1)).alias("stays"), F.avg("hours").alias("mean_hours"))
+    joined = means.join(ranks, F.struct(*keys).eqNullSafe(F.col("k")))
+    return joined.select(*keys, "stays", "mean_hours", "p50_hours", "p90_hours").orderBy(*[asc_nulls_last(k) for k in keys])
+
+
 # DuckDB statements over the raw tables stating what some of these analyses return.
 FEED_LATEST_STATUS_SQL = """
 select order_id, arg_max(order_status, (status_time, received_at, order_status)) as order_status,
@@ -132,3 +161,24 @@ select time_bucket(interval 1 hour, status_time) as window_start,
        time_bucket(interval 1 hour, status_time) + interval 1 hour as window_end, order_status, count(*) as events
 from (select distinct order_id, order_status, status_time from order_status_log) group by 1, 2, 3
 """
+
+STATUS_DWELL_TIMES_SQL = f"""
+with events as ({STATUS_EVENTS_DEDUP_SQL}),
+marked as (
+  select *, lag(order_status) over w as before, row_number() over w as nth
+  from events where status_time is not null
+  window w as (partition by order_id order by status_time, order_status nulls first)
+),
+stays as (
+  select source_system, order_status, status_time,
+         lead(status_time) over (partition by order_id order by nth) as until
+  from marked where nth = 1 or before is distinct from order_status
+),
+ended as (
+  select source_system, order_status, date_diff('microsecond', status_time, until) / 3600e6 as hours
+  from stays where until is not null
+)
+select source_system, order_status, count(*) as stays, avg(hours) as mean_hours,
+       quantile_cont(hours, 0.5) as p50_hours, quantile_cont(hours, 0.9) as p90_hours
+from ended group by 1, 2
+"""

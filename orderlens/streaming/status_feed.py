@@ -70,6 +70,27 @@ def _run(query_builder, checkpoint: str) -> None:
         raise query.exception()
 
 
+def _first_copy(copies: DataFrame) -> DataFrame:
+    """One row per event: its earliest received copy, the smallest source system on ties."""
+    first = F.min(F.struct("received_at", "source_system")).alias("first")
+    return copies.groupBy(*EVENT_KEY).agg(first)
+
+
+def _merge_events(batch_df: DataFrame, batch_id: int, events_dir: str) -> None:
+    """Write those events of a micro-batch that are new, or received earlier than the copy stored so far."""
+    spark = batch_df.sparkSession
+    events = _first_copy(batch_df).withColumn("event_date", F.col("status_time").cast("date"))
+    # Calendar-sized: only the event dates that the batch touches are read again.
+    dates = [r.event_date for r in events.select("event_date").distinct().collect()]
+    if storage.exists(spark, events_dir):
+        stored = spark.read.schema(DEDUP_SCHEMA).parquet(events_dir)
+        stored = stored.where(F.col("event_date").isin(dates) & (F.col("batch") < batch_id))
+        known = _first_copy(stored).withColumnRenamed("first", "known")
+        events = events.join(known, EVENT_KEY, "left").where("known IS NULL OR first < known")
+    rows = events.select(*EVENT_KEY, "first.source_system", "first.received_at", "event_date")
+    _write_batch(rows.withColumn("batch", F.lit(batch_id).cast("bigint")), events_dir, ["event_date", "batch"])
+
+
 def start_status_dedup(
     spark: SparkSession,
     feed_path: str,
@@ -77,47 +98,21 @@ def start_status_dedup(
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Append each distinct status event once to ``target_dir``; runs until the feed is drained.
+    """Append each distinct status event to ``target_dir``; runs until the feed is drained.
 
-    Within a micro-batch the copies of an event are reduced to the earliest
-    ``received_at`` (smallest source system on ties). The batch is then
-    anti-joined with the events already written, reading only the event-date
-    partitions the batch touches, so no event is dropped for arriving late
-    and none is written twice.
+    No event is dropped for arriving late. If a copy that was received earlier than the
+    stored one turns up in a later micro-batch, it is appended as a correction;
+    :func:`read_status_dedup` shows the earliest copy only.
     """
-
-    def merge(batch_df: DataFrame, batch_id: int) -> None:
-        first = F.min(F.struct("received_at", "source_system")).alias("first")
-        events = (
-            batch_df.groupBy(*EVENT_KEY)
-            .agg(first)
-            .select(
-                *EVENT_KEY,
-                F.col("first.source_system").alias("source_system"),
-                F.col("first.received_at").alias("received_at"),
-                F.col("status_time").cast("date").alias("event_date"),
-            )
-        )
-        dates = [r.event_date for r in events.select("event_date").distinct().collect()]
-        if storage.exists(spark, target_dir):
-            seen = (
-                spark.read.schema(DEDUP_SCHEMA)
-                .parquet(target_dir)
-                .where(F.col("event_date").isin(dates) & (F.col("batch") < batch_id))
-                .select(*EVENT_KEY, "event_date")
-            )
-            events = events.join(seen, EVENT_KEY + ["event_date"], "left_anti")
-        _write_batch(events.withColumn("batch", F.lit(batch_id).cast("bigint")), target_dir, ["event_date", "batch"])
-
     stream = _feed_stream(spark, feed_path, max_files_per_trigger)
+    merge = lambda batch_df, batch_id: _merge_events(batch_df, batch_id, target_dir)
     _run(stream.writeStream.foreachBatch(merge), checkpoint_dir)
 
 
 def read_status_dedup(spark: SparkSession, target_dir: str) -> DataFrame:
-    """The deduplicated event table written by :func:`start_status_dedup`."""
-    return spark.read.schema(DEDUP_SCHEMA).parquet(target_dir).select(
-        *EVENT_KEY, "source_system", "received_at"
-    )
+    """One row per event of the table written by :func:`start_status_dedup`."""
+    events = _first_copy(spark.read.schema(DEDUP_SCHEMA).parquet(target_dir))
+    return events.select(*EVENT_KEY, "first.source_system", "first.received_at")
 
 
 def status_events_dedup_stream(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
@@ -136,35 +131,37 @@ def start_hourly_status_counts(
 ) -> None:
     """Count distinct status events per hour of event time and status, updating late windows.
 
-    Repeated deliveries are removed by the stream's own deduplication state and
-    the hourly counts live in the aggregation state; no watermark is set, so an
-    event is counted in its window however late it arrives. Each micro-batch
-    emits the new totals of the windows it changed (update mode), written under
-    its batch id; the current count of a window is its row from the latest batch.
+    Every micro-batch first merges its events into the event table ``target_dir/events``,
+    then counts anew the hours that got events, however late those arrived. The stream
+    itself keeps no state that grows with the feed. The counts are written to
+    ``target_dir/counts`` under the batch id; the row of the latest batch is current.
     """
+    events_dir = f"{target_dir}/events"
 
     def merge(batch_df: DataFrame, batch_id: int) -> None:
-        rows = batch_df.select(
+        _merge_events(batch_df, batch_id, events_dir)
+        events = spark.read.schema(DEDUP_SCHEMA).parquet(events_dir).where(F.col("batch") <= batch_id)
+        events = events.withColumn("window", F.window("status_time", "1 hour"))
+        hours = events.where(F.col("batch") == batch_id).select("window", "event_date").distinct()
+        dates = [r.event_date for r in hours.select("event_date").distinct().collect()]
+        touched = events.where(F.col("event_date").isin(dates)).join(hours.select("window"), "window", "left_semi")
+        counts = touched.select("window", *EVENT_KEY).distinct().groupBy("window", "order_status").count()
+        rows = counts.select(
             F.col("window.start").alias("window_start"),
             F.col("window.end").alias("window_end"),
             "order_status",
             F.col("count").alias("events"),
             F.lit(batch_id).cast("bigint").alias("batch"),
         )
-        _write_batch(rows, target_dir, ["batch"])
+        _write_batch(rows, f"{target_dir}/counts", ["batch"])
 
-    counts = (
-        _feed_stream(spark, feed_path, max_files_per_trigger)
-        .dropDuplicates(EVENT_KEY)
-        .groupBy(F.window("status_time", "1 hour"), "order_status")
-        .count()
-    )
-    _run(counts.writeStream.outputMode("update").foreachBatch(merge), checkpoint_dir)
+    stream = _feed_stream(spark, feed_path, max_files_per_trigger)
+    _run(stream.writeStream.foreachBatch(merge), checkpoint_dir)
 
 
 def read_hourly_status_counts(spark: SparkSession, target_dir: str) -> DataFrame:
     """Current hourly counts: per window and status, the row of the latest batch."""
-    rows = spark.read.schema(COUNT_SCHEMA).parquet(target_dir)
+    rows = spark.read.schema(COUNT_SCHEMA).parquet(f"{target_dir}/counts")
     latest = Window.partitionBy("window_start", "order_status").orderBy(F.col("batch").desc())
     return (
         rows.withColumn("rn", F.row_number().over(latest))
@@ -177,6 +174,6 @@ def hourly_status_counts_stream(spark: SparkSession, folder: str, work_dir: str
     """Run the hourly count stream over ``folder``'s status feed and return the final counts."""
     work = work_dir or fresh_work_dir(spark, "hourly_status_counts")
     start_hourly_status_counts(
-        spark, table_path(folder, "order_status_log"), f"{work}/counts", f"{work}/checkpoint"
+        spark, table_path(folder, "order_status_log"), f"{work}/hours", f"{work}/checkpoint"
     )
-    return read_hourly_status_counts(spark, f"{work}/counts")
+    return read_hourly_status_counts(spark, f"{work}/hours")

@@ -12,6 +12,7 @@ from orderlens.operators.quantiles import exact_percentiles
 from orderlens.plans import publish, revenue
 from orderlens.plans.status import latest_status
 from orderlens.sources.tables import OrderTables, load_tables
+from orderlens.streaming import status_feed
 
 
 @pytest.fixture(params=["UTC", "America/Sao_Paulo", "Asia/Tokyo"])
@@ -58,3 +59,18 @@ def test_exact_percentiles_of_large_groups(spark):
     got = exact_percentiles(df, ["k"], "v", [0.5, 0.9], ["a", "b"], width=0.1)
     want = df.groupBy("k").agg(F.count("v"), F.percentile("v", F.lit(0.5)), F.percentile("v", F.lit(0.9)))
     assert normalize_rows(got.collect()) == normalize_rows(want.collect())
+
+
+def test_streams_show_the_earliest_copy_however_late_it_arrives(spark):
+    """Three micro-batches and a restart; the earliest copy of the first event comes second. Events made up for the test."""
+    feed, work = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    event = "SELECT {0}L AS order_id, 'shipped' AS order_status, TIMESTAMP_NTZ'2018-03-01 10:{0}0:00' AS status_time, " \
+        "'{1}' AS source_system, TIMESTAMP_NTZ'2018-03-0{2} 00:00:00' AS received_at"
+    for copies in (((1, "erp", 5), (2, "erp", 5)), ((1, "checkout", 3), (3, "erp", 6)), ((1, "carrier_api", 4), (2, "carrier_api", 5))):
+        spark.sql(" UNION ALL ".join(event.format(*c) for c in copies)).coalesce(1).write.mode("append").parquet(feed)
+        status_feed.start_status_dedup(spark, feed, f"{work}/events", f"{work}/events-checkpoint")
+        status_feed.start_hourly_status_counts(spark, feed, f"{work}/hours", f"{work}/hours-checkpoint")
+    rows = status_feed.read_status_dedup(spark, f"{work}/events").collect()
+    assert sorted((r.order_id, r.source_system, r.received_at.day) for r in rows) == [(1, "checkout", 3), (2, "carrier_api", 5), (3, "erp", 6)]
+    hours = status_feed.read_hourly_status_counts(spark, f"{work}/hours").collect()
+    assert [(r.window_start.hour, r.events) for r in hours] == [(10, 3)]

@@ -102,6 +102,10 @@ CASES = {
         reviews.review_score_by_delivery_outcome,
         reviews.REVIEW_SCORE_BY_DELIVERY_OUTCOME_SQL,
     ),
+    "seller_sla_trend": (logistics.seller_sla_trend, logistics.SELLER_SLA_TREND_SQL),
+    "category_freight_ratio": (logistics.category_freight_ratio, logistics.CATEGORY_FREIGHT_RATIO_SQL),
+    "review_score_by_seller": (reviews.review_score_by_seller, reviews.REVIEW_SCORE_BY_SELLER_SQL),
+    "status_dwell_times": (status.status_dwell_times, status.STATUS_DWELL_TIMES_SQL),
     "review_answer_hours_by_month": (reviews.review_answer_hours_by_month, reviews.REVIEW_ANSWER_HOURS_BY_MONTH_SQL),
 }
 
