@@ -4,14 +4,15 @@ Candidates come as buckets: two nodes may be linked only if they share a bucket.
 all pairs of a bucket would square its size, so each round tests its members against a
 few hubs only and merges what is linked. A bucket whose members are already connected
 needs no further tests. Others go on with more hubs until every pair across components
-has been tested, so no link is lost however the buckets look.
+has been tested, so no link is lost however the buckets look. What a member is known by
+in its bucket rules most pairs out before they are made.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm import tables
@@ -47,11 +48,13 @@ def roots(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
-def connect(members: DataFrame, linked: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """``node, component`` for the nodes of ``members`` (``bucket, node``) that have a link.
+def connect(members: DataFrame, possible: Column, linked: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``node, component`` for the nodes of ``members`` (``bucket, node, traits``) that have a link.
 
-    ``linked`` keeps those rows of candidate pairs ``a, b`` that are links. A component is
-    named by its smallest node.
+    ``possible`` tells from the columns ``traits`` and ``traits_a`` of two members whether
+    they may be linked; every link must be possible in one of its buckets. ``linked`` keeps
+    those rows of candidate pairs ``a, b`` that are links. A component is named by its
+    smallest node.
     """
     labels = None
     tested, hubs = 0, FIRST_HUBS
@@ -70,8 +73,10 @@ def connect(members: DataFrame, linked: Callable[[DataFrame], DataFrame]) -> Dat
             return labels if labels is not None else members.select("node", F.col("node").alias("component")).limit(0)
         nth = F.row_number().over(Window.partitionBy("bucket").orderBy("node"))
         chosen = open_members.withColumn("nth", nth).where(F.col("nth") <= tested + hubs).where(F.col("nth") > tested)
-        chosen = chosen.select("bucket", F.col("node").alias("a"), F.col("component").alias("component_a"))
-        pairs = chosen.join(open_members, "bucket").where("a < node AND component_a != component")
+        chosen = chosen.select(
+            "bucket", F.col("node").alias("a"), F.col("component").alias("component_a"), F.col("traits").alias("traits_a")
+        )
+        pairs = chosen.join(open_members, "bucket").where("a < node AND component_a != component").where(possible)
         pairs = tables.materialize(pairs.select("a", F.col("node").alias("b")).distinct(), "candidate-pairs")
         links = tables.materialize(linked(pairs).select("a", "b"), "links")
         if not links.isEmpty():

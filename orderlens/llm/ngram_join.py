@@ -4,7 +4,9 @@ Two sets of shingles that are similar enough must share one of the first few shi
 both under any fixed order of all shingles. Two orders are used. Under the first, by hash,
 a set must also share enough of a somewhat longer prefix with others; few sets do. Among
 those, the second order puts rare shingles first, so common passages make no candidates.
-Pairs that share a prefix under both orders are verified on their whole sets.
+The first shingle that two sets share in that order also bounds how many more they can
+share. Pairs within the bound that share a prefix under both orders are verified on their
+whole sets.
 
 Documents with equal sets are one node of the search, however many there are. A text of
 fewer words than a shingle is one shingle; a text without words, or null, has none and is
@@ -106,7 +108,12 @@ def similar_sets(docs: DataFrame, text: str, id_column: str) -> DataFrame:
     ranked = tokens.join(uses, "token").groupBy("node", "n").agg(F.sort_array(F.collect_list(F.struct("uses", "token"))).alias("common"))
     left = missing(F.col("n")) + 1 - (F.col("n") - F.size("common"))
     prefix = F.slice("common", 1, F.greatest(left, F.lit(0)).cast("int"))
-    members = tables.materialize(ranked.select("node", F.explode(prefix).alias("t")).select(F.col("t.token").alias("bucket"), "node"), "rare-shingles")
+    places = ranked.select("node", "n", F.size("common").alias("size"), F.posexplode(prefix).alias("before", "t"))
+    traits = F.struct("n", (F.col("size") - F.col("before")).alias("rest")).alias("traits")
+    members = tables.materialize(places.select(F.col("t.token").alias("bucket"), "node", traits), "rare-shingles")
+    # Where a bucket is the first shingle that two sets share, they share no more than the rest of either.
+    most = F.least("traits.rest", "traits_a.rest")
+    possible = (100 + MIN_PERCENT) * most >= MIN_PERCENT * (F.col("traits.n") + F.col("traits_a.n"))
 
     def linked(pairs: DataFrame) -> DataFrame:
         side = lambda k: sets.select(F.col("node").alias(k), F.col("n").alias(f"n_{k}"), F.col("tokens").alias(f"tokens_{k}"))
@@ -116,7 +123,7 @@ def similar_sets(docs: DataFrame, text: str, id_column: str) -> DataFrame:
         common = F.size(F.array_intersect("tokens_a", "tokens_b"))
         return likely.where(100 * common >= MIN_PERCENT * (F.col("n_a") + F.col("n_b") - common))
 
-    return connect(members, linked)
+    return connect(members, possible, linked)
 
 
 def duplicate_groups(docs: DataFrame, text: str = "text", id_column: str = "doc_id") -> DataFrame:

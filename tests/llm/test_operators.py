@@ -61,6 +61,16 @@ def none(spark):
     return spark.createDataFrame([], DOCS)
 
 
+def test_lines_within_an_edit_have_nearly_the_same_odd_letters():
+    rng = random.Random(3)
+    for _ in range(500):
+        line = "".join(rng.choice("abcé漢😀 ") for _ in range(60))
+        at = rng.randrange(60)
+        for other in (line[:at] + line[at + 1 :], line[:at] + "x" + line[at:], line[:at] + "y" + line[at + 1 :]):
+            assert line_dedup.within(line, other, 1)
+            assert ((line_dedup.odd_letters(line) ^ line_dedup.odd_letters(other)) & (2**64 - 1)).bit_count() <= 2
+
+
 def test_bpe_chunks_of_any_text_encode_like_one_pass(spark):
     """Long texts that are hard to cut, each twice, one with a null id; made up for the test."""
     rng = random.Random(7)
@@ -208,7 +218,7 @@ def test_near_duplicates(docs, rows, none):
 def test_components_find_links_only_some_pairs_have(spark):
     """One bucket whose members are linked only through node 7, and one without links."""
     members = spark.createDataFrame([(0, i) for i in range(12)] + [(1, i) for i in range(20, 25)], "bucket long, node long")
-    found = components.connect(members, lambda pairs: pairs.where("a = 7 OR b = 7"))
+    found = components.connect(members.withColumn("traits", F.lit(0)), F.lit(True), lambda pairs: pairs.where("a = 7 OR b = 7"))
     assert {r.node: r.component for r in found.collect()} == {i: 0 for i in range(12)}
 
 
