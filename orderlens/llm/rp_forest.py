@@ -3,6 +3,8 @@
 The trees are fitted on a bounded sample; every vector is indexed in one leaf of each.
 A query walks all trees through one shared priority queue, always opening the branch
 it lies least far outside of, until the leaves found hold the wanted share of the table.
+That share is measured: it is what vectors of the sample need to meet their own nearest
+ones, so tables without clusters are searched more widely than clustered ones.
 The vectors of those leaves are then compared exactly, leaf by leaf, in blocks of
 bounded size, and the best of all leaves are merged.
 
@@ -29,9 +31,9 @@ MAX_DEPTH = 7
 SAMPLE_ROWS = 20_000
 # Leaves smaller than this in the sample are not split further.
 SAMPLE_LEAF = 32
-# Rows examined per query, as a share of the table and summed over the trees. Vectors
-# without any clusters need about this much for nine in ten true neighbours; clustered ones far less.
-SEARCHED_SHARE = 1.0
+# Share of true neighbours that the search is to find, and the vectors of the sample it is measured on.
+TARGET_RECALL = 0.95
+MEASURED_QUERIES = 500
 # Vectors and queries compared by one task at a time.
 BLOCK_ROWS = 20_000
 
@@ -90,6 +92,28 @@ def probed_leaves(margins: list[np.ndarray], forest: list[Tree], share: float) -
     return found
 
 
+def needed_share(unit: np.ndarray, forest: list[Tree], k: int, recall: float, rng: np.random.Generator) -> float:
+    """Rows to examine per query, as a share of the table and summed over the trees, to find ``recall`` of the ``k`` nearest.
+
+    Measured on vectors of the sample ``unit``, whose nearest ones within it are found exactly.
+    """
+    n_nearest = min(k, len(unit) - 1)
+    if n_nearest < 1:
+        return float(len(forest))
+    chosen = rng.permutation(len(unit))[:MEASURED_QUERIES]
+    leaves = [tree.leaves(unit) for tree in forest]
+    needed = []
+    for q in chosen:
+        cosines = unit @ unit[q]
+        cosines[q] = -np.inf
+        opened = probed_leaves([tree.normals @ unit[q] - tree.offsets for tree in forest], forest, np.inf)
+        shares = np.cumsum([forest[t].leaf_shares[leaf] for t, leaf in opened])
+        held = dict(zip(opened, shares))
+        for near in np.argpartition(-cosines, n_nearest - 1)[:n_nearest]:
+            needed.append(min(held[t, leaves[t][near]] for t in range(len(forest))))
+    return float(np.quantile(needed, recall, method="higher"))
+
+
 def usable(vector: Column) -> Column:
     """Whether ``vector`` has a direction: finite parts only, not all of them zero."""
     parts = F.transform(vector, lambda x: x.cast("double"))
@@ -99,9 +123,12 @@ def usable(vector: Column) -> Column:
 
 def nearest(
     vectors: DataFrame, queries: DataFrame, k: int = 5, id_column: str = "vec_id", vector: str = "embedding",
-    searched_share: float = SEARCHED_SHARE,
+    recall: float = TARGET_RECALL,
 ) -> DataFrame:
-    """``query_id, rank, vec_id, score``: for every query the ``k`` nearest vectors found, itself excluded."""
+    """``query_id, rank, vec_id, score``: for every query the ``k`` nearest vectors found, itself excluded.
+
+    ``recall`` is the share of true neighbours to find; queries should resemble the vectors searched.
+    """
     def rows(df: DataFrame) -> DataFrame:
         return df.select(F.col(id_column).alias("id"), F.col(vector).cast("array<double>").alias("v")).where(usable(F.col("v")) & F.col("id").isNotNull())
 
@@ -116,6 +143,7 @@ def nearest(
     depth = min(MAX_DEPTH, max(0, int(np.log2(len(unit) / SAMPLE_LEAF))))
     rng = np.random.default_rng(7)
     forest = [fit_tree(unit, depth, rng) for _ in range(TREES)]
+    searched_share = needed_share(unit, forest, k, recall, rng)
     shared = searched.sparkSession.sparkContext.broadcast(forest)
 
     leaf_rows = total / 2**depth

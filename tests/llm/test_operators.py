@@ -202,6 +202,19 @@ def test_nearest_vectors(spark):
     assert rp_forest.nearest(df.limit(0), df.limit(0)).count() == 0
 
 
+def test_vectors_in_clusters_need_a_narrower_search():
+    rng = np.random.default_rng(5)
+    spread = rng.normal(size=(2_000, 16))
+    clustered = 6 * rng.normal(size=(40, 16))[np.arange(2_000) % 40] + rng.normal(size=(2_000, 16))
+    shares = []
+    for vectors in (spread, clustered):
+        unit = rp_forest.unit_rows(vectors)
+        forest = [rp_forest.fit_tree(unit, 5, rng) for _ in range(4)]
+        shares.append(rp_forest.needed_share(unit, forest, 5, 0.95, rng))
+    assert 0 < 2 * shares[1] < shares[0] <= 4.001
+    assert rp_forest.needed_share(unit[:1], forest, 5, 0.95, rng) == 4
+
+
 def test_near_duplicates(docs, rows, none):
     sets = {r[0]: set(ngram_join.shingles(r[1]).tolist()) for r in rows}
     group = {i: i for i in sets}
