@@ -11,6 +11,7 @@ rewrites any half-written one instead of appending twice.
 from __future__ import annotations
 
 import datetime as dt
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,16 +22,30 @@ from orderlens.operators.relations import ENRICHED_COLUMNS, order_items_enriched
 from orderlens.plans.status import latest_status
 from orderlens.session import fresh_work_dir
 from orderlens.sources import storage
-from orderlens.sources.schemas import TABLE_NAMES, TABLE_SCHEMAS, SchemaDriftError
+from orderlens.sources.schemas import TABLE_NAMES, TABLE_SCHEMAS, SchemaDriftError, schema_drift
 from orderlens.sources.tables import OrderTables, read_table, table_job
 
 
+def _drift_in_parts(name: str, df: DataFrame) -> list[str]:
+    """Drift in single part files of table ``name``, which Spark would read as nulls.
+
+    A column that a file lacks has no value in it, so one distributed count per file
+    leaves few files whose own schemas must be looked at.
+    """
+    columns = TABLE_SCHEMAS[name].names
+    filled = df.groupBy(F.col("_metadata.file_path").alias("file")).agg(F.array(*[F.count(c) for c in columns]).alias("values"))
+    problems: set[str] = set()
+    for row in filled.where(F.array_contains("values", 0)).select("file").toLocalIterator():
+        problems.update(schema_drift(name, df.sparkSession.read.parquet(unquote(row.file)).schema))
+    return sorted(problems)
+
+
 @table_job
 def load_order_tables(t: OrderTables, warehouse_dir: str | None = None) -> DataFrame:
     """Read the nine raw tables against their declared schemas and publish them unchanged.
 
-    All schemas are checked before the first write, so drift in any table
-    publishes nothing. Output: table_name, rows published, declared column count.
+    All schemas are checked before the first write, those of single part files
+    too, so drift in any table publishes nothing. Output: table_name, rows published, declared column count.
     """
     if t.folder is None:
         raise ValueError("publishing reads the raw tables from a folder")
@@ -39,6 +54,7 @@ def load_order_tables(t: OrderTables, warehouse_dir: str | None = None) -> DataF
     for name in TABLE_NAMES:
         try:
             frames[name] = read_table(t.spark, t.folder, name, check_schema=True)
+            problems += _drift_in_parts(name, frames[name])
         except SchemaDriftError as exc:
             problems.append(str(exc))
     if problems:

@@ -175,10 +175,13 @@ def _order_revenue(t: OrderTables) -> DataFrame:
     )
 
 
-def _revenue_aov(t: OrderTables, keys: list[tuple[str, str]]) -> DataFrame:
+def _revenue_aov(t: OrderTables, keys: list[tuple[str, str]], include_freight: bool) -> DataFrame:
     customers = t.customers.select("customer_id", *[src for src, _ in keys])
     orders = t.order_headers.select("order_id", "customer_id").join(customers, "customer_id")
     per_order = _order_revenue(t).join(orders, "order_id")
+    if include_freight:
+        total = F.coalesce("revenue", F.lit(0)) + F.coalesce("freight", F.lit(0))
+        per_order = per_order.withColumn("revenue", F.when(F.coalesce("revenue", "freight").isNotNull(), total))
     return (
         per_order.groupBy(*[F.col(src).alias(dst) for src, dst in keys])
         .agg(
@@ -199,15 +202,21 @@ def _revenue_aov(t: OrderTables, keys: list[tuple[str, str]]) -> DataFrame:
 
 
 @table_job
-def revenue_aov_by_state(t: OrderTables) -> DataFrame:
-    """Line revenue, average order value and mean order freight by customer state."""
-    return _revenue_aov(t, [("customer_state", "state")])
+def revenue_aov_by_state(t: OrderTables, include_freight: bool = False) -> DataFrame:
+    """Line revenue, average order value and mean order freight by customer state.
+
+    ``include_freight`` counts the freight that customers paid as revenue.
+    """
+    return _revenue_aov(t, [("customer_state", "state")], include_freight)
 
 
 @table_job
-def revenue_aov_by_city(t: OrderTables) -> DataFrame:
-    """Line revenue, average order value and mean order freight by customer city and state."""
-    return _revenue_aov(t, [("customer_city", "city"), ("customer_state", "state")])
+def revenue_aov_by_city(t: OrderTables, include_freight: bool = False) -> DataFrame:
+    """Line revenue, average order value and mean order freight by customer city and state.
+
+    ``include_freight`` counts the freight that customers paid as revenue.
+    """
+    return _revenue_aov(t, [("customer_city", "city"), ("customer_state", "state")], include_freight)
 
 
 @table_job

@@ -133,6 +133,21 @@ def test_category_item_revenue(t):
     ]
 
 
+def test_revenue_and_order_value_by_state(t):
+    got = [tuple(r) for r in revenue.revenue_aov_by_state(t).collect()]
+    assert got == [
+        ("AA", 3, D("240.00"), D("80.00"), D("10.00")),
+        ("BB", 2, D("88.00"), D("44.00"), D("6.01")),
+        (None, 1, D("10.00"), D("10.00"), None),
+    ]
+    got = [tuple(r) for r in revenue.revenue_aov_by_state(t, include_freight=True).collect()]
+    assert got == [
+        ("AA", 3, D("270.01"), D("90.00"), D("10.00")),
+        ("BB", 2, D("100.01"), D("50.01"), D("6.01")),
+        (None, 1, D("10.00"), D("10.00"), None),
+    ]
+
+
 def test_repeat_purchase_rate(t):
     assert rows(demand.repeat_purchase_rate(t)) == [(2, 5, D("40.00"))]
 

@@ -15,7 +15,7 @@ from compare import assert_same, normalize_rows
 from orderlens.operators import integrity
 from orderlens.operators.relations import order_items_enriched
 from orderlens.plans import publish, status
-from orderlens.sources.schemas import SchemaDriftError
+from orderlens.sources.schemas import TABLE_NAMES, SchemaDriftError
 from orderlens.sources.tables import load_tables
 from orderlens.streaming import status_feed
 
@@ -99,6 +99,18 @@ def test_publish_rejects_schema_drift(spark, sf0001):
     assert not storage.exists(spark, warehouse)
 
 
+def test_publish_stops_when_one_part_file_lacks_a_column(spark, sf0001):
+    folder, warehouse = scratch() + "/raw tables", scratch() + "/wh"
+    for name in TABLE_NAMES:
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    publish.load_order_tables(spark, folder, warehouse_dir=scratch())
+    sellers = spark.read.parquet(f"{sf0001}/sellers.parquet").drop("seller_state")
+    sellers.coalesce(1).write.mode("append").parquet(f"{folder}/sellers.parquet")
+    with pytest.raises(SchemaDriftError, match="sellers.seller_state is missing"):
+        publish.load_order_tables(spark, folder, warehouse_dir=warehouse)
+    assert not os.path.exists(warehouse)
+
+
 def test_publish_keeps_every_row(spark, sf0001):
     out = publish.load_order_tables(spark, sf0001, warehouse_dir=scratch())
     t = load_tables(spark, sf0001)
