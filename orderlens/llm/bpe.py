@@ -21,6 +21,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
@@ -85,10 +86,11 @@ def encode(
     rows = docs.select(*id_columns, F.coalesce(F.col(text), F.lit("")).alias("_text"))
     is_long = F.length("_text") > CHUNK_CHARS
 
-    @F.pandas_udf("binary")
-    def token_ids(texts: pd.Series) -> pd.Series:
+    # Arrow values become Python objects one by one, so a batch is never held as both.
+    @F.arrow_udf("binary")
+    def token_ids(texts: pa.Array) -> pa.Array:
         encoding = _encoding(ranks.value)
-        return texts.map(lambda t: _encoded(encoding, t))
+        return pa.array([_encoded(encoding, t.as_py()) for t in texts], pa.binary())
 
     short = rows.where(~is_long).select(*id_columns, token_ids("_text").alias("token_ids"))
     return short.unionByName(encode_long_texts(rows.where(is_long), id_columns, ranks))
@@ -154,10 +156,10 @@ def decode(encoded: DataFrame, ranks_path: str | None = None) -> DataFrame:
     """``encoded`` with ``decoded``: the raw bytes of its ``token_ids``, concatenated."""
     ranks = _broadcast_ranks(encoded.sparkSession, ranks_path)
 
-    @F.pandas_udf("binary")
-    def token_bytes(ids: pd.Series) -> pd.Series:
+    @F.arrow_udf("binary")
+    def token_bytes(ids: pa.Array) -> pa.Array:
         encoding = _encoding(ranks.value)
-        return ids.map(lambda b: encoding.decode_bytes(np.frombuffer(b, "<u4").tolist()))
+        return pa.array([encoding.decode_bytes(np.frombuffer(b.as_py(), "<u4").tolist()) for b in ids], pa.binary())
 
     return encoded.withColumn("decoded", token_bytes("token_ids"))
 
