@@ -61,14 +61,33 @@ def none(spark):
     return spark.createDataFrame([], DOCS)
 
 
-def test_lines_within_an_edit_have_nearly_the_same_odd_letters():
+def edit_distance(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        after = [i]
+        for j, y in enumerate(b, 1):
+            after.append(min(row[j] + 1, after[-1] + 1, row[j - 1] + (x != y)))
+        row = after
+    return row[-1]
+
+
+def edited(line: str, edits: int, rng: random.Random) -> str:
+    for _ in range(edits):
+        at = rng.randrange(len(line))
+        line = line[:at] + rng.choice(["", "x", "é" + line[at]]) + line[at + 1 :]
+    return line
+
+
+def test_lines_within_their_edits_share_a_bucket_and_nearly_all_letters(spark):
     rng = random.Random(3)
-    for _ in range(500):
-        line = "".join(rng.choice("abcé漢😀 ") for _ in range(60))
-        at = rng.randrange(60)
-        for other in (line[:at] + line[at + 1 :], line[:at] + "x" + line[at:], line[:at] + "y" + line[at + 1 :]):
-            assert line_dedup.within(line, other, 1)
-            assert ((line_dedup.odd_letters(line) ^ line_dedup.odd_letters(other)) & (2**64 - 1)).bit_count() <= 2
+    pairs = []
+    for size in [*range(49, 130), 200, 450, 3_000] * 4:
+        line = "".join(rng.choice("abcé漢😀 ") for _ in range(size))
+        other = edited(line, (size - size // 30) // 30, rng)
+        assert set(line_dedup.line_keys(line)) & set(line_dedup.line_keys(other))
+        pairs.append([(len(x), *line_dedup.letter_counts(x).tolist()) for x in (line, other)])
+    traits = "struct<n: long, low: long, high: long>"
+    assert spark.createDataFrame(pairs, f"a {traits}, b {traits}").where(~line_dedup.may_be_linked("a", "b")).isEmpty()
 
 
 def test_bpe_chunks_of_any_text_encode_like_one_pass(spark):
@@ -235,24 +254,34 @@ def test_components_find_links_only_some_pairs_have(spark):
     assert {r.node: r.component for r in found.collect()} == {i: 0 for i in range(12)}
 
 
-def test_edit_distance_and_segments():
-    def distance(a: str, b: str) -> int:
-        row = list(range(len(b) + 1))
-        for i, x in enumerate(a, 1):
-            after = [i]
-            for j, y in enumerate(b, 1):
-                after.append(min(row[j] + 1, after[-1] + 1, row[j - 1] + (x != y)))
-            row = after
-        return row[-1]
-
+def test_lasting_grams_outlast_the_edits():
     rng = random.Random(5)
     for _ in range(3_000):
         a = "".join(rng.choice("ab") for _ in range(rng.randint(4, 9)))
         b = "".join(rng.choice("ab") for _ in range(rng.randint(4, 9)))
-        for edits in (1, 2):
-            near = distance(a, b) <= edits
-            assert line_dedup.within(a, b, edits) == near
-            assert not near or line_dedup.segment_keys(a, edits) & line_dedup.segment_keys(b, edits)
+        for edits, width in ((1, 2), (2, 1)):
+            shared = set(line_dedup.lasting_grams(a, edits, width)) & set(line_dedup.lasting_grams(b, edits, width))
+            assert edit_distance(a, b) > edits or shared
+
+
+def test_longer_lines_may_differ_by_more_edits(spark):
+    """Groups of made-up lines against all pairs; one differs from another by two digits of a year."""
+    rng = random.Random(11)
+    lines = ["The committee met in 1987 to discuss the plan, and all of its members agreed that it should be carried out at once."]
+    lines.append(lines[0].replace("1987", "1994"))
+    for i in range(16):
+        lines.append(sentence(100 + i, 8 + 3 * i))
+        lines.append(edited(lines[-1], rng.randint(0, len(lines[-1]) // 15), rng))
+    group = list(range(len(lines)))
+    for i, j in itertools.combinations(range(len(lines)), 2):
+        size = min(len(lines[i]), len(lines[j]))
+        longer = max(len(lines[i]), len(lines[j])) - size
+        if lines[i] == lines[j] or size >= 48 and longer <= size // 30 and edit_distance(lines[i], lines[j]) <= size // 30:
+            group = [group[i] if g == group[j] else g for g in group]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    got = {r.doc_id: r._n_dropped for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert got == {i: int(group[i] != i) for i in range(len(lines))}
+    assert got[1] == 1 and 4 < sum(got.values()) < 15
 
 
 def test_repeated_lines_go_but_the_first(spark, none):
