@@ -293,6 +293,13 @@ def test_repeated_lines_go_but_the_first(spark, none):
     assert line_dedup.drop_repeated_lines(none).count() == 0
 
 
+def test_exact_copies_of_short_lines_go(spark):
+    texts = ["Read more here\nown words", f"Read more here\nRead more hero\n{' ' * 60}\n{' ' * 60}", "Read more here\nOK.\nOK."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert got == {0: texts[0], 1: texts[1].split("\n", 1)[1], 2: "OK.\nOK."}
+
+
 @pytest.mark.parametrize("shard_spans", [10_000, 1])
 def test_repeated_strings(docs, rows, none, monkeypatch, shard_spans):
     monkeypatch.setattr(suffix_dedup, "SHARD_SPANS", shard_spans)
