@@ -16,8 +16,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from orderlens.llm import (
-    bpe, components, lattice_lm, licenses, line_dedup, mixing, ngram_join, quality, rp_forest, suffix_dedup, token_files,
+    bpe, components, lattice_lm, licenses, line_dedup, mixing, ngram_join, quality, rp_forest, suffix_dedup, tables, token_files,
 )
 
 DOCS = "doc_id long, text string, lang string, source string, n_words string"
@@ -315,3 +316,13 @@ def test_repeated_strings(docs, rows, none, monkeypatch, shard_spans):
         kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
         assert hashlib.sha256(bytes(got[doc_id].kept)).digest() == hashlib.sha256(kept).digest(), doc_id
     assert suffix_dedup.remove_repeats(none).count() == 0
+
+
+def test_token_ids_keep_the_mixed_order(spark):
+    """Long texts and files of different sizes would change the order of rows."""
+    rows = [(i, sentence(i, 5_000 if i % 7 == 0 else 5 + i), "en", "abc"[i % 3]) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    want = [r.doc_id for r in mixing.in_mixed_order(docs).collect()]
+    mixed = tables.materialize(corpus_pipeline.mix_sources(spark, docs, ""), "mixed")
+    encoded = tables.materialize(corpus_pipeline.encode_tokens(spark, mixed, ""), "encoded")
+    assert [r.doc_id for r in encoded.orderBy("place").collect()] == want
