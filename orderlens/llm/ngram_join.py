@@ -57,6 +57,20 @@ def missing(n: Column) -> Column:
     return F.floor(n * (100 - MIN_PERCENT) / 100)
 
 
+def prefix_length(n: int) -> int:
+    """Shingles of a set of ``n`` that are looked at under the first order."""
+    return n * (100 - MIN_PERCENT + MORE_PERCENT) // 100 + 1
+
+
+def least_shared(n: Column, length: Column) -> Column:
+    """How many of the first ``length`` shingles of ``n`` are also among the first of any similar set.
+
+    One less than the set can lack itself leaves, as a similar set's prefix may be no
+    longer than its own and hold a shingle that it lacks.
+    """
+    return F.greatest(F.lit(1), length - missing(n) - 1)
+
+
 def _sets(docs: DataFrame, text: str, id_column: str, tokens: str) -> DataFrame:
     """``id, n, node`` of each document and its shingles: ``none``, ``prefix`` or ``all``.
 
@@ -76,8 +90,7 @@ def _sets(docs: DataFrame, text: str, id_column: str, tokens: str) -> DataFrame:
                     known.add(node)
                     if len(known) > KNOWN_SETS:
                         known.clear()
-                length = len(found) * (100 - MIN_PERCENT + MORE_PERCENT) // 100 + 1
-                shown = {"none": None, "prefix": found[:length], "all": found}[tokens]
+                shown = {"none": None, "prefix": found[: prefix_length(len(found))], "all": found}[tokens]
                 out.append((doc_id, len(found), node, shown))
             ids, sizes, nodes, found = zip(*out) if out else ((), (), (), ())
             # Through a float column, as nulls would otherwise make one, nodes would lose digits.
@@ -95,7 +108,7 @@ def similar_sets(docs: DataFrame, text: str, id_column: str) -> DataFrame:
     same = Window.partitionBy("token")
     shared = prefixes.withColumn("others", F.min("node").over(same) < F.max("node").over(same)).where("others")
     counts = shared.groupBy("id", "n", "length").agg(F.count("*").alias("shared"))
-    likely = tables.materialize(counts.where(F.col("shared") >= F.col("length") - missing(F.col("n"))).select("id"), "likely-documents")
+    likely = tables.materialize(counts.where(F.col("shared") >= least_shared(F.col("n"), F.col("length"))).select("id"), "likely-documents")
 
     candidates = docs.join(likely.withColumnRenamed("id", id_column), id_column, "left_semi")
     sets = tables.materialize(

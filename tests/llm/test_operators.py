@@ -248,6 +248,25 @@ def test_near_duplicates(docs, rows, none):
     assert ngram_join.duplicate_groups(none).count() == 0
 
 
+def test_small_sets_that_are_similar_pass_the_first_filter(spark):
+    sizes = spark.createDataFrame([(n, ngram_join.prefix_length(n)) for n in range(1, 90)], "n long, length long")
+    least = {r.n: r.least for r in sizes.select("n", ngram_join.least_shared(F.col("n"), F.col("length")).alias("least")).collect()}
+    for common in range(1, 60):
+        for more_a, more_b in itertools.product(range(common // 3 + 1), repeat=2):
+            if 100 * common >= 75 * (common + more_a + more_b):
+                a, b = common + more_a, common + more_b
+                # At worst, what only one of them has comes first.
+                shared = min(ngram_join.prefix_length(a) - more_a, ngram_join.prefix_length(b) - more_b, common)
+                assert shared >= max(least[a], least[b]), (a, b, common)
+
+
+def test_short_texts_with_a_word_more_are_near_duplicates(spark):
+    texts = [sentence(1_000 + i, 8) for i in range(40)]
+    rows = [(2 * i + k, t if k else t.rsplit(" ", 1)[0]) for i, t in enumerate(texts) for k in range(2)]
+    found = ngram_join.duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_components_find_links_only_some_pairs_have(spark):
     """One bucket whose members are linked only through node 7, and one without links."""
     members = spark.createDataFrame([(0, i) for i in range(12)] + [(1, i) for i in range(20, 25)], "bucket long, node long")
