@@ -313,6 +313,13 @@ def test_repeated_lines_go_but_the_first(spark, none):
     assert line_dedup.drop_repeated_lines(none).count() == 0
 
 
+def test_documents_with_enough_words_of_their_own_stay(spark):
+    shared = sentence(50, 400)
+    rows = [(0, shared), (1, f"{shared}\n{sentence(51, 60)}"), (2, f"{shared}\n{sentence(52, 40)}")]
+    kept = line_dedup.keep_own_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in kept} == {0: shared, 1: sentence(51, 60)}
+
+
 def test_exact_copies_of_short_lines_go(spark):
     texts = ["Read more here\nown words", f"Read more here\nRead more hero\n{' ' * 60}\n{' ' * 60}", "Read more here\nOK.\nOK."]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
