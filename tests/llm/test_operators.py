@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from orderlens.llm import (
-    bpe, components, lattice_lm, licenses, line_dedup, mixing, ngram_join, quality, rp_forest, suffix_dedup, tables, token_files,
+    bpe, components, lattice_lm, licenses, line_dedup, mixing, ngram_join, quality, rp_forest, segments, suffix_dedup, tables,
+    token_files,
 )
 
 DOCS = "doc_id long, text string, lang string, source string, n_words string"
@@ -85,7 +86,12 @@ def test_lines_within_their_edits_share_a_bucket_and_nearly_all_letters(spark):
     for size in [*range(49, 130), 200, 450, 3_000] * 4:
         line = "".join(rng.choice("abcé漢😀 ") for _ in range(size))
         other = edited(line, (size - size // 30) // 30, rng)
-        assert set(line_dedup.line_keys(line)) & set(line_dedup.line_keys(other))
+        lines = segments.TextLines([line, other])
+        filed = [lines.filed(*rows) for rows in [*lines.segments(), *lines.probes()]]
+        nodes = {}
+        for bucket, node in zip(*(np.concatenate([rows[c] for rows in filed]) for c in ("bucket", "node"))):
+            nodes.setdefault(bucket, set()).add(node)
+        assert line == other or max(map(len, nodes.values())) == 2
         pairs.append([(len(x), *line_dedup.letter_counts(x).tolist()) for x in (line, other)])
     traits = "struct<n: long, low: long, high: long>"
     assert spark.createDataFrame(pairs, f"a {traits}, b {traits}").where(~line_dedup.may_be_linked("a", "b")).isEmpty()
@@ -274,14 +280,38 @@ def test_components_find_links_only_some_pairs_have(spark):
     assert {r.node: r.component for r in found.collect()} == {i: 0 for i in range(12)}
 
 
-def test_lasting_grams_outlast_the_edits():
+def test_banded_distance_agrees_with_the_whole_table():
     rng = random.Random(5)
-    for _ in range(3_000):
-        a = "".join(rng.choice("ab") for _ in range(rng.randint(4, 9)))
-        b = "".join(rng.choice("ab") for _ in range(rng.randint(4, 9)))
-        for edits, width in ((1, 2), (2, 1)):
-            shared = set(line_dedup.lasting_grams(a, edits, width)) & set(line_dedup.lasting_grams(b, edits, width))
-            assert edit_distance(a, b) > edits or shared
+    for _ in range(10_000):
+        a = "".join(rng.choice("ab漢") for _ in range(rng.randint(0, 12)))
+        b = edited(a, rng.randint(0, min(5, len(a))), rng) if rng.random() < 0.8 else "".join(rng.choice("ab") for _ in range(rng.randint(0, 12)))
+        for edits in range(6):
+            assert segments.within_edits(a, b, edits) == (edit_distance(a, b) <= edits)
+
+
+def test_filter_holds_all_that_was_added(spark):
+    hashes = np.random.default_rng(1).integers(0, 2**64, 20_000, np.uint64)
+    dealt = spark.createDataFrame(segments._by_block(np.append(hashes, hashes[:1_000])))
+    once, again = segments._filters(dealt)
+    assert len(segments.may_hold(once, hashes)) == len(hashes) and len(segments.may_hold(again, hashes[:1_000])) == 1_000
+    others = np.random.default_rng(2).integers(0, 2**64, 20_000, np.uint64)
+    assert len(segments.may_hold(once, others)) < 20 and len(segments.may_hold(again, hashes[1_000:])) < 20
+
+
+def test_line_removal_leaves_other_columns_alone(spark):
+    """Extra columns with the names of helper columns, and rows without an id; made up for the test."""
+    line = sentence(7, 20)
+    rows = [(1, line, 5, "a"), (2, line + "\nown line of this text", 6, "b"), (None, line, 7, "c"), (None, line, 8, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_dropped int, left string")
+    docs = docs.withColumn("row", F.lit(1)).withColumn("dropped", F.lit("x")).withColumn("id", F.lit("y"))
+    kept = line_dedup.drop_repeated_lines(docs)
+    assert kept.columns == [*docs.columns, "_n_dropped"]
+    assert sorted((r.n_dropped, r.left, r.text, r.dropped, r.id, r.row) for r in kept.where("doc_id > 0").collect()) == [
+        (5, "a", "", "x", "y", 1), (6, "b", "own line of this text", "x", "y", 1)
+    ]
+    assert kept.where("doc_id IS NULL AND _n_dropped = 0").count() == 2
+    with pytest.raises(ValueError):
+        line_dedup.drop_repeated_lines(kept)
 
 
 def test_longer_lines_may_differ_by_more_edits(spark):
