@@ -292,7 +292,7 @@ def test_banded_distance_agrees_with_the_whole_table():
 def test_filter_holds_all_that_was_added(spark):
     hashes = np.random.default_rng(1).integers(0, 2**64, 20_000, np.uint64)
     dealt = spark.createDataFrame(segments._by_block(np.append(hashes, hashes[:1_000])))
-    once, again = segments._filters(dealt)
+    once, again = segments._filters(dealt, segments.FILTER_WORDS)
     assert len(segments.may_hold(once, hashes)) == len(hashes) and len(segments.may_hold(again, hashes[:1_000])) == 1_000
     others = np.random.default_rng(2).integers(0, 2**64, 20_000, np.uint64)
     assert len(segments.may_hold(once, others)) < 20 and len(segments.may_hold(again, hashes[1_000:])) < 20
