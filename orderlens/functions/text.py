@@ -56,3 +56,9 @@ NON_TERM_RUN = r"[^\p{L}\p{Nd}]+"
 def terms(text: Column) -> Column:
     """Array of the maximal runs of Unicode letters and digits in already-folded text."""
     return F.filter(F.split(text, NON_TERM_RUN), lambda s: s != F.lit(""))
+
+
+@F.pandas_udf(T.StringType())
+def single_spaced(values: pd.Series) -> pd.Series:
+    """Text without white space around it, and with one space for each run of white space inside."""
+    return values.map(lambda value: " ".join(value.split()), na_action="ignore")

@@ -8,7 +8,7 @@ import pytest
 
 from compare import assert_same
 from orderlens.operators import integrity, relations
-from orderlens.plans import demand, logistics, quality, revenue, reviews, status
+from orderlens.plans import audiences, demand, logistics, quality, receipts, revenue, reviews, status, warehouse
 
 CASES = {
     "order_date_range": (demand.order_date_range, demand.ORDER_DATE_RANGE_SQL),
@@ -106,6 +106,14 @@ CASES = {
     "category_freight_ratio": (logistics.category_freight_ratio, logistics.CATEGORY_FREIGHT_RATIO_SQL),
     "review_score_by_seller": (reviews.review_score_by_seller, reviews.REVIEW_SCORE_BY_SELLER_SQL),
     "status_dwell_times": (status.status_dwell_times, status.STATUS_DWELL_TIMES_SQL),
+    "customer_rfm_scores": (audiences.customer_rfm_scores, audiences.CUSTOMER_RFM_SCORES_SQL),
+    "product_abc_classes": (audiences.product_abc_classes, audiences.PRODUCT_ABC_CLASSES_SQL),
+    "categories_bought_together": (audiences.categories_bought_together, audiences.CATEGORIES_BOUGHT_TOGETHER_SQL),
+    "payment_mismatches": (receipts.payment_mismatches, receipts.PAYMENT_MISMATCHES_SQL),
+    "installment_receipts_by_month": (receipts.installment_receipts_by_month, receipts.INSTALLMENT_RECEIPTS_BY_MONTH_SQL),
+    "publish_valid_tables": (warehouse.publish_valid_tables, warehouse.VALID_TABLES_SQL),
+    "publish_order_summary": (warehouse.publish_order_summary, warehouse.ORDER_SUMMARY_SQL),
+    "standardize_customer_cities": (warehouse.standardize_customer_cities, warehouse.STANDARD_CITIES_SQL),
     "review_answer_hours_by_month": (reviews.review_answer_hours_by_month, reviews.REVIEW_ANSWER_HOURS_BY_MONTH_SQL),
 }
 
