@@ -14,9 +14,11 @@ from __future__ import annotations
 
 import os
 import re
-import zlib
+import struct
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -32,7 +34,10 @@ END_ID = 2
 BLOCK_IDS = 1_024
 FITTING_SHARE = 95
 RUN_IDS = 1 << 20
-CACHED_WORDS = 400_000
+# Words that a task knows before it starts anew, which costs time, never ids.
+KNOWN_WORDS = 1_000_000
+# Characters of the texts whose new words are encoded together.
+GROUP_CHARS = 1_000_000
 
 # A word with the white space before it is always split and merged by itself, as
 # white space after another character starts a new pre-token.
@@ -80,14 +85,20 @@ def write_blocks(ids: np.ndarray) -> tuple[bytes, bytes]:
     least = blocks.min(axis=1)
     above = blocks - least[:, None]
     fitting = np.partition(above, BLOCK_IDS * FITTING_SHARE // 100, axis=1)[:, BLOCK_IDS * FITTING_SHARE // 100]
+    widths = np.array([int(fits).bit_length() for fits in fitting])
+    outlying = above >> widths[:, None].astype(np.uint32) > 0
+    inside = np.where(outlying, 0, above)
+    # Blocks of one width are packed together.
+    packed: dict[int, bytes] = {}
+    for width in np.unique(widths).tolist():
+        blocks_of_width, size = np.flatnonzero(widths == width).tolist(), BLOCK_IDS * width // 8
+        data = pack(inside[blocks_of_width], width)
+        packed |= {no: data[i * size : (i + 1) * size] for i, no in enumerate(blocks_of_width)}
     starts, parts, at = [], [], 0
-    for low, row, fits in zip(least, above, fitting):
-        width = int(fits).bit_length()
-        outliers = np.flatnonzero(row >> width)
-        exceptions = row[outliers]
-        row[outliers] = 0
+    for no, (low, width, row, out) in enumerate(zip(least.tolist(), widths.tolist(), above, outlying)):
+        outliers = np.flatnonzero(out)
         head = np.array([low, width, len(outliers)], "<u4").tobytes()
-        part = head + pack(row, width) + outliers.astype("<u2").tobytes() + exceptions.astype("<u4").tobytes()
+        part = head + packed[no] + outliers.astype("<u2").tobytes() + row[outliers].astype("<u4").tobytes()
         starts.append(at)
         parts.append(part)
         at += len(part)
@@ -102,15 +113,17 @@ def read_blocks(starts: bytes, payload: bytes, n_ids: int, begin: int = 0, end:
     offsets = np.frombuffer(starts, "<u4")
     first, last = begin // BLOCK_IDS, (end - 1) // BLOCK_IDS
     out = np.empty((last - first + 1, BLOCK_IDS), np.uint32)
-    for row, at in zip(out, offsets[first : last + 1].tolist()):
-        low, width, n_outliers = np.frombuffer(payload, "<u4", 3, at)
-        width, n_outliers, at = int(width), int(n_outliers), at + 12
-        words = BLOCK_IDS * width // 64
-        row[:] = unpack(np.frombuffer(payload, "<u8", words, at), width)
-        at += 8 * words
+    heads = [(no, at, *struct.unpack_from("<3I", payload, at)) for no, at in enumerate(offsets[first : last + 1].tolist())]
+    # Blocks of one width are unpacked together.
+    for width in {head[3] for head in heads}:
+        words, same = BLOCK_IDS * width // 64, [head for head in heads if head[3] == width]
+        data = np.concatenate([np.frombuffer(payload, "<u8", words, at + 12) for _, at, *_ in same])
+        out[[head[0] for head in same]] = unpack(data, width).reshape(-1, BLOCK_IDS) if width else 0
+    for no, at, low, width, n_outliers in heads:
+        at += 12 + BLOCK_IDS * width // 8
         where = np.frombuffer(payload, "<u2", n_outliers, at)
-        row[where] = np.frombuffer(payload, "<u4", n_outliers, at + 2 * n_outliers)
-        row += low
+        out[no, where] = np.frombuffer(payload, "<u4", n_outliers, at + 2 * n_outliers)
+        out[no] += np.uint32(low)
     return out.reshape(-1)[begin - first * BLOCK_IDS : end - first * BLOCK_IDS]
 
 
@@ -120,36 +133,46 @@ def _tokenizer(definition: bytes) -> Tokenizer:
     return tokenizer
 
 
-class WordCachingEncoder:
-    """Encodes texts word by word, asking the tokenizer once for each word it meets again."""
+class WordTable:
+    """The ids of every distinct word met so far, which the tokenizer encodes once."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self.tokenizer = tokenizer
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in encoded]
-
-    def __call__(self, text: str) -> bytes:
-        if MIXED_SPACE.search(text):
-            return self._encode([text])[0]
-        words = SPACED_WORD.findall(text)
-        known = self.known
-        new = [w for w in set(words) if w not in known]
-        if not new:
-            return b"".join([known[w] for w in words])
-        encoded = dict(zip(new, self._encode(new)))
-        # Frequent words come early, so the first ones met are the ones worth keeping.
-        if len(known) < CACHED_WORDS:
-            known.update(encoded)
-        return b"".join([known[w] if w in known else encoded[w] for w in words])
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, as little-endian 32-bit integers."""
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        # A text with mixed white space is a single word.
+        words = [[text] if MIXED_SPACE.search(text) else SPACED_WORD.findall(text) for text in texts]
+        new = list(set(chain.from_iterable(words)).difference(self.known))
+        self.known.update(zip(new, self._encode(new)))
+        return [b"".join(map(self.known.__getitem__, row)) for row in words]
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: bytes) -> WordCachingEncoder:
-    """The encoder of this Python worker, which later tasks find with its words."""
-    return WordCachingEncoder(_tokenizer(definition))
+def _word_table(definition: bytes) -> WordTable:
+    """The words of this Python worker, which later tasks find."""
+    return WordTable(_tokenizer(definition))
+
+
+def _in_groups(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[list, list[str]]]:
+    """Ids and texts of all rows in order, as lists of about ``GROUP_CHARS`` characters."""
+    ids, texts, chars = [], [], 0
+    for batch in batches:
+        for doc_id, text in zip(batch["id"], batch["text"]):
+            ids.append(doc_id)
+            texts.append(text)
+            chars += len(text)
+            if chars >= GROUP_CHARS:
+                yield ids, texts
+                ids, texts, chars = [], [], 0
+    if ids:
+        yield ids, texts
 
 
 def write_token_files(docs: DataFrame, text: str = "text", id_column: str = "doc_id", tokenizer_path: str | None = None) -> DataFrame:
@@ -163,7 +186,7 @@ def write_token_files(docs: DataFrame, text: str = "text", id_column: str = "doc
 
     def write_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encode = _encoder(definition.value)
+        table = _word_table(definition.value)
         end = np.array([END_ID], "<u4").tobytes()
         file, run_start = TaskContext.get().partitionId(), 0
         doc_ids, parts, size = [], [], 0
@@ -176,9 +199,9 @@ def write_token_files(docs: DataFrame, text: str = "text", id_column: str = "doc
                 "n_ids": [len(ids)], "block_starts": [starts], "payload": [payload],
             })
 
-        for batch in batches:
-            for doc_id, value in zip(batch["id"], batch["text"]):
-                parts.append(encode(value) + end)
+        for ids, texts in _in_groups(batches):
+            for doc_id, found in zip(ids, table.encode(texts)):
+                parts.append(found + end)
                 doc_ids.append(doc_id)
                 size += len(parts[-1]) // 4
                 if size >= RUN_IDS:
