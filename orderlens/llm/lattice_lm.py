@@ -4,12 +4,12 @@ The pieces come from an existing subword vocabulary; their probabilities are lea
 from the training documents. A word's probability is the sum over every way to spell
 it with pieces, computed by a forward recursion in log space, and a document's is the
 product over its words and one end mark. As no piece crosses a word's start, each
-distinct word of the corpus is evaluated once and looked up by the documents. Words
-met in training are also spelt by an edge of their own, the whole word at its frequency.
+distinct word of the corpus is evaluated once and looked up by the documents.
 
 A plain word-unigram score with add-one smoothing is returned beside it. A null text
 holds only the end mark. Rows that share a document id are scored as parts of one
-document, each with its own end.
+document, each with its own end. An empty table gives an empty result, and other columns
+are ignored.
 """
 
 from __future__ import annotations
@@ -133,26 +133,21 @@ def score(docs: DataFrame, text: str = "text", id_column: str = "doc_id", vocabu
     pieces = piece_log_probabilities(counts, model)
     longest = max(map(len, pieces))
     shared = spark.sparkContext.broadcast(pieces)
-    # The end mark is drawn at its share of the training tokens, else a word follows. The more
-    # distinct words training met, the likelier the next one is new and spelt by pieces alone.
+    # The end mark is drawn at its share of the training tokens, else a word follows, spelt by pieces.
     n_words = n_train - n_ends
     end_log = math.log((n_ends + 1) / (n_train + 2))
     word_log = math.log((n_words + 1) / (n_train + 2))
-    pieces_log = math.log((n_distinct + 1) / (n_words + n_distinct + 1))
 
     @F.pandas_udf("double")
-    def lattice(batch: pd.Series, counts: pd.Series) -> pd.Series:
+    def lattice(batch: pd.Series) -> pd.Series:
         known = shared.value
         by_pieces = np.array([
             0.0 if w == END else lattice_log_probability(WORD_START + w.decode(), known, longest) for w in batch
         ])
-        with np.errstate(divide="ignore"):
-            whole = np.log(counts.to_numpy(float) / (n_words + n_distinct + 1))
-        logs = word_log + np.logaddexp(whole, pieces_log + by_pieces)
-        return pd.Series(np.where(batch == END, end_log, logs) / math.log(10))
+        return pd.Series(np.where(batch == END, end_log, word_log + by_pieces) / math.log(10))
 
     base = F.log10((F.col("n") + 1) / F.lit(float(n_train + n_distinct + 1)))
-    scored = tables.materialize(counts.select("word", "n", base.alias("base"), lattice("word", "n").alias("lattice")), "word-scores")
+    scored = tables.materialize(counts.select("word", "n", base.alias("base"), lattice("word").alias("lattice")), "word-scores")
 
     # The sketch's error of one in 10,000 bounds how many words pass beyond the number asked for.
     share = max(0.0, 1 - FREQUENT_WORDS / max(n_all, 1))
