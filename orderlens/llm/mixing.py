@@ -8,7 +8,8 @@ period is scheduled and then repeats. When a source ends, its later slots stay e
 no document is dropped or repeated.
 
 Null and empty source names are one source, a null text has volume 1, repeated rows are
-documents of their own, and an empty table gives an empty result.
+documents of their own, and an empty table gives an empty result. Other columns pass
+through unchanged, whatever their names.
 """
 
 from __future__ import annotations
@@ -23,17 +24,20 @@ from pyspark.sql import functions as F
 from orderlens.llm import tables
 
 BLOCK_CHARS = 100_000
-SLOTS_PER_PERIOD = 1_000
+# A period is long enough for the smallest weight to earn a slot, within these bounds.
+LEAST_SLOTS, MOST_SLOTS = 1_000, 200_000
 # Without target weights, a source weighs its volume to this power: large ones are damped.
 VOLUME_POWER = 0.5
 # Documents numbered together by one task.
 DOCS_PER_PART = 5_000
 
 
-def whole_slots(weights: Mapping[str, float], slots: int = SLOTS_PER_PERIOD) -> dict[str, int]:
+def whole_slots(weights: Mapping[str, float]) -> dict[str, int]:
     """Slots per period of every source, at least one each, as near to ``weights`` as whole numbers allow."""
     total = sum(weights.values())
-    return {s: max(1, round(slots * w / total)) for s, w in weights.items()}
+    least = min((w for w in weights.values() if w > 0), default=1)
+    slots = min(max(LEAST_SLOTS, round(total / least)), MOST_SLOTS)
+    return {s: max(1, round(slots * w / total)) if total else 1 for s, w in weights.items()}
 
 
 def schedule(shares: Mapping[str, int]) -> dict[str, list[int]]:
@@ -54,18 +58,8 @@ def schedule(shares: Mapping[str, int]) -> dict[str, list[int]]:
     return slots
 
 
-def interleave(
-    docs: DataFrame,
-    weights: Mapping[str, float] | None = None,
-    volume: Column | None = None,
-    source: str = "source",
-    id_column: str = "doc_id",
-) -> DataFrame:
-    """``docs`` with the struct ``_place``: the source's ``share``, the ``block``, its ``slot``, and ``at`` inside it.
-
-    Ordering by slot and ``at`` gives the mixed sequence. ``volume`` is what a document
-    counts for, by default the length of its ``text``.
-    """
+def _placed(docs: DataFrame, weights: Mapping[str, float] | None, volume: Column | None, source: str, id_column: str) -> DataFrame:
+    """``row`` (all columns of ``docs``) and ``place``, see :func:`interleave`."""
     spark = docs.sparkSession
     name = F.coalesce(F.col(source).cast("string"), F.lit(""))
     volume = (F.coalesce(F.length("text") if volume is None else volume, F.lit(0)) + 1).cast("long")
@@ -85,12 +79,16 @@ def interleave(
 
     # Running volumes: within parts of a source, then over the parts' totals.
     order = F.xxhash64(F.col(id_column).cast("string"))
-    dealt = docs.withColumns({"_source": name, "_volume": volume, "_order": order}).join(planned, "_source")
+    # One column for the whole row, so that its names cannot clash with those added here.
+    packed = docs.select(
+        F.struct("*").alias("row"), name.alias("_source"), volume.alias("_volume"), order.alias("_order"), F.col(id_column).alias("_id")
+    )
+    dealt = packed.join(planned, "_source")
     dealt = dealt.withColumn("_part", F.pmod("_order", F.col("_parts").cast("long")))
     totals = dealt.groupBy("_source", "_part").agg(F.sum("_volume").alias("_total"))
     earlier = Window.partitionBy("_source").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.select("_source", "_part", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_start"))
-    inside = Window.partitionBy("_source", "_part").orderBy("_order", id_column).rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("_source", "_part").orderBy("_order", "_id").rowsBetween(Window.unboundedPreceding, -1)
     placed = dealt.withColumn("_before", F.coalesce(F.sum("_volume").over(inside), F.lit(0))).join(starts, ["_source", "_part"])
     at = F.col("_start") + F.col("_before")
     block = F.floor(at / BLOCK_CHARS)
@@ -101,12 +99,30 @@ def interleave(
         slot.alias("slot"),
         (at % BLOCK_CHARS).alias("at"),
     )
-    return placed.withColumn("_place", place).select(*docs.columns, "_place")
+    return placed.select("row", place.alias("place"))
+
+
+def interleave(
+    docs: DataFrame,
+    weights: Mapping[str, float] | None = None,
+    volume: Column | None = None,
+    source: str = "source",
+    id_column: str = "doc_id",
+    place_column: str = "_place",
+) -> DataFrame:
+    """``docs`` with a new struct: the source's ``share``, the ``block``, its ``slot``, and ``at`` inside it.
+
+    Ordering by slot and ``at`` gives the mixed sequence. ``volume`` is what a document
+    counts for, by default the length of its ``text``.
+    """
+    if place_column in docs.columns:
+        raise ValueError(f"the table has a column {place_column}; name another as place_column")
+    return _placed(docs, weights, volume, source, id_column).select("row.*", F.col("place").alias(place_column))
 
 
 def in_mixed_order(docs: DataFrame, weights: Mapping[str, float] | None = None) -> DataFrame:
     """The same rows and columns, sorted into the mixed sequence."""
-    return interleave(docs, weights).orderBy("_place.slot", "_place.at").select(*docs.columns)
+    return _placed(docs, weights, None, "source", "doc_id").orderBy("place.slot", "place.at").select("row.*")
 
 
 def mixing_plan(spark: SparkSession, folder: str) -> DataFrame:

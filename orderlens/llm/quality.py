@@ -7,8 +7,8 @@ its group. Small groups borrow the merged sketch of their language, or of the wh
 
 Texts are measured with SQL functions only. A null text has no words and fails the
 base rules. Null and empty languages or sources are groups like any other. Repeated
-rows are judged each by itself; an empty table gives an empty result. All columns of
-the input are kept; the measures travel in one struct column, so names cannot clash.
+rows are judged each by itself; an empty table gives an empty result. Other columns pass
+through ``keep_good_documents`` unchanged, whatever their names.
 """
 
 from __future__ import annotations
@@ -135,8 +135,12 @@ def judge(measured: DataFrame, language: str = "lang", source: str = "source") -
 
 def keep_good_documents(docs: DataFrame, text: str = "text", language: str = "lang", source: str = "source") -> DataFrame:
     """The rows and columns of ``docs`` that pass the rules. Texts are measured once."""
-    measured = tables.materialize(measure(docs, text), "measured-documents")
-    return judge(measured, language, source).where("_kept").select(*docs.columns)
+    # One column for the whole row, so that its names cannot clash with those added here.
+    packed = docs.select(
+        F.struct("*").alias("row"), F.col(text).alias("text"), F.col(language).alias("lang"), F.col(source).alias("source")
+    )
+    measured = tables.materialize(measure(packed).drop("text"), "measured-documents")
+    return judge(measured).where("_kept").select("row.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,12 +8,14 @@ from __future__ import annotations
 import hashlib
 import itertools
 import math
+import os
 import random
 import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -125,11 +127,8 @@ def test_bpe_matches_one_pass_and_decodes(docs, rows, none):
 
 def test_token_files_round_trip(docs, rows, none):
     got = {int(r.id): r for r in token_files.read_token_files(token_files.write_token_files(docs)).collect()}
-    encoder = token_files._encoder  # the same tokenizer, asked for whole texts
-    import os
-
     with open(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE), "rb") as f:
-        tokenizer = encoder(f.read()).tokenizer
+        tokenizer = token_files._tokenizer(f.read())
     at = 0
     for doc_id, text, *_ in sorted(rows):
         want = [*tokenizer.encode(text or "", add_special_tokens=False).ids, token_files.END_ID]
@@ -165,7 +164,7 @@ def test_quality_counts_and_verdicts(docs, rows, none):
 
 def test_mixing_stays_within_one_block():
     weights = {"a": 0.55, "b": 0.3, "c": 0.1, "d": 0.05}
-    shares = mixing.whole_slots(weights, 40)
+    shares = mixing.whole_slots(weights)
     slots = mixing.schedule(shares)
     assert sorted(itertools.chain(*slots.values())) == list(range(sum(shares.values())))
     for source, own in slots.items():
@@ -174,6 +173,40 @@ def test_mixing_stays_within_one_block():
             assert abs(done - now * shares[source] / sum(shares.values())) < 1
 
 
+def test_many_small_sources_leave_large_ones_their_weight():
+    weights = {"large": 2_500.0, **{f"s{i}": 1.0 for i in range(5_000)}}
+    shares = mixing.whole_slots(weights)
+    assert shares["large"] / sum(shares.values()) == pytest.approx(1 / 3, rel=1e-3)
+
+
+def test_mixed_documents_fill_the_slots_of_their_source(spark):
+    rng = random.Random(4)
+    sizes = {i: (rng.choice("aab"), rng.randint(0, 60_000)) for i in range(300)}
+    docs = spark.createDataFrame([(i, s, v) for i, (s, v) in sizes.items()], "doc_id long, source string, row long")
+    placed = mixing.interleave(docs, {"a": 0.7, "b": 0.3}, volume=F.col("row")).collect()
+    shares = mixing.whole_slots({"a": 0.7, "b": 0.3})
+    slots, period = mixing.schedule(shares), sum(shares.values())
+    for source in "ab":
+        volume = 0
+        for r in sorted((r for r in placed if r.source == source), key=lambda r: (r._place.slot, r._place["at"])):
+            block, at = divmod(volume, mixing.BLOCK_CHARS)
+            turn, own = divmod(block, shares[source])
+            assert (r._place.block, r._place["at"], r._place.slot) == (block, at, turn * period + slots[source][own])
+            volume += r.row + 1
+    assert sorted(r.doc_id for r in placed) == list(sizes)
+
+
+def test_names_of_other_columns_do_not_matter(docs, none):
+    """Extra columns named like the helpers of these modules; made up for the test."""
+    names = ["_kept", "_group", "_limits", "row", "place", "_place", "_share", "_source", "_part", "_order", "_volume", "_quality_measures"]
+    extra = docs.withColumns({name: F.lit(name) for name in names})
+    for stage in (quality.keep_good_documents, mixing.in_mixed_order):
+        kept = stage(extra)
+        assert kept.columns == extra.columns
+        assert all(r[name] == name for r in kept.collect() for name in names)
+        assert sorted(r.doc_id for r in kept.collect()) == sorted(r.doc_id for r in stage(docs).collect())
+
+
 def test_mixing_keeps_every_row(docs, rows, none):
     assert sorted(r.doc_id for r in mixing.in_mixed_order(docs).collect()) == [r[0] for r in rows]
     assert mixing.in_mixed_order(none).count() == 0
@@ -200,6 +233,21 @@ def test_likelihood_counts_and_sums_over_segmentations(docs, rows, none):
         base = sum(math.log10((counts[w] + 1) / (total + distinct + 1)) for w in words)
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(counts[w] > 0 for w in words), total)
         assert r.base_score == pytest.approx(base) and r.score < 0
+    # The whole score again, from the pieces that the vocabulary's own segmentation uses.
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], lattice_lm.VOCABULARY_FILE), "rb") as f:
+        vocabulary = sentencepiece.SentencePieceProcessor(model_proto=f.read())
+    uses: Counter = Counter()
+    for word, n in counts.items():
+        if word != lattice_lm.END:
+            uses.update({piece: n * times for piece, times in Counter(vocabulary.encode(word.decode())).items()})
+    size, ends = vocabulary.vocab_size(), counts[lattice_lm.END]
+    learnt = {vocabulary.id_to_piece(i): math.log((uses[i] + 1) / (sum(uses.values()) + size)) for i in range(size)}
+    for r in got:
+        words = [w.decode() for w in lattice_lm.words(texts[r.doc_id])[:-1] if len(w) < 1_000]
+        if len(words) == r.n_tokens - 1:
+            logs = [lattice_lm.lattice_log_probability("▁" + w, learnt, max(map(len, learnt))) for w in words]
+            want = sum(logs) + len(words) * math.log((total - ends + 1) / (total + 2)) + math.log((ends + 1) / (total + 2))
+            assert r.score == pytest.approx(want / math.log(10))
     pieces = {p: math.log(q) for p, q in {"a": 0.2, "b": 0.1, "ab": 0.3, "ba": 0.15, "aba": 0.05}.items()}
     by_hand = 0.2 * 0.1 * 0.2 + 0.3 * 0.2 + 0.2 * 0.15 + 0.05  # a-b-a, ab-a, a-ba, aba
     assert math.exp(lattice_lm.lattice_log_probability("aba", pieces, 3)) == pytest.approx(by_hand)
