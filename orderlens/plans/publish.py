@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -161,29 +161,47 @@ EXPORT_SCHEMA = T.StructType(
 )
 
 
+def _exported_parts(spark: SparkSession, target: str) -> list[str]:
+    """The partitions named by the last complete manifest of an export."""
+    manifests = [f"{target}/manifests/{n}" for n in storage.list_names(spark, f"{target}/manifests")]
+    complete = [m for m in manifests if storage.exists(spark, f"{m}/_SUCCESS")]
+    return [r.value for r in spark.read.text(complete[-1]).collect()] if complete else []
+
+
 @table_job
 def export_enriched_items_by_month(
     t: OrderTables, target_dir: str | None = None, months: list[dt.date | None] | None = None
 ) -> DataFrame:
     """Write the line-grain fact table partitioned by purchase month and read it back.
 
-    Lines without a purchase time form the null-month partition. A full write
-    replaces the whole export, so months without lines disappear from it. Pass
-    ``months`` (``None`` names the null month) to replace just those that still
-    have lines.
+    Lines without a purchase time form the null-month partition. Pass ``months``
+    (``None`` names the null month) to replace just those; without it the whole
+    export is replaced. Months that have no lines any more disappear.
+
+    Every run writes a folder ``run=<number>`` of its own, then lists the partitions
+    that make up the export in ``manifests/<number>``. Readers see the last complete
+    list, so a run that stops half-way changes nothing. Earlier runs are kept.
     """
-    target = target_dir or fresh_work_dir(t.spark, "enriched_items")
+    spark = t.spark
+    target = target_dir or fresh_work_dir(spark, "enriched_items")
     rows = order_items_enriched(t).withColumn("purchase_month", month_start("order_purchase_timestamp"))
     if months is not None:
         named = F.col("purchase_month").isin([m for m in months if m is not None])
         rows = rows.where(F.coalesce(named, F.lit(None in months)))
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static" if months is None else "dynamic")
-        .partitionBy("purchase_month")
-        .parquet(target)
-    )
-    return t.spark.read.schema(EXPORT_SCHEMA).parquet(target).select(*ENRICHED_COLUMNS, "purchase_month")
+    runs = [int(n.removeprefix("run=")) for n in storage.list_names(spark, target) if n.startswith("run=")]
+    run = f"{max(runs, default=0) + 1:08d}"
+    rows.write.partitionBy("purchase_month").parquet(f"{target}/run={run}")
+
+    # One entry per calendar month.
+    parts = [f"run={run}/{n}" for n in storage.list_names(spark, f"{target}/run={run}") if n.startswith("purchase_month=")]
+    if months is not None:
+        replaced = {f"purchase_month={m or '__HIVE_DEFAULT_PARTITION__'}" for m in months}
+        parts += [p for p in _exported_parts(spark, target) if p.split("/")[1] not in replaced]
+    spark.createDataFrame([(p,) for p in parts], "part string").coalesce(1).write.text(f"{target}/manifests/{run}")
+    if not parts:
+        return spark.createDataFrame([], EXPORT_SCHEMA)
+    exported = spark.read.schema(EXPORT_SCHEMA).option("basePath", target).parquet(*[f"{target}/{p}" for p in parts])
+    return exported.select(*ENRICHED_COLUMNS, "purchase_month")
 
 
 STATE_SCHEMA = T.StructType(
@@ -206,11 +224,12 @@ def current_order_status(
     """Upsert the status feed, batch by batch, into a current-status table keyed by order id.
 
     Batches are the feed's arrival periods (``date_trunc(batch_unit,
-    received_at)``), oldest first. Each batch merges into the previous version:
+    received_at)``), oldest first. ``stop_after_batches`` merges so many of them one
+    by one; without it all that are new are merged at once. A merge starts from the previous version:
     the latest event per order wins (status_time, then received_at, then
     status), so late, repeated or reordered events never regress a status.
     Version ``n`` is written to ``state_dir/state/v=n`` and then committed with
-    a marker naming its batch. Batches that have changed since they were committed
+    a marker for each of its batches. Batches that have changed since they were committed
     are merged again, so events that arrive later for an old period are not missed;
     merging an event twice changes nothing. Versions are re-read from storage, so
     lineage never grows.
@@ -225,16 +244,16 @@ def current_order_status(
     states = {r.p: f"{r.p.strftime('%Y%m%dT%H%M%S')}_{r.n}_{r.h}" for r in found.collect()}
     commits = storage.list_names(spark, commits_dir)
     done = _last_states(commits)
-    version = len(commits)
+    version = 1 + max((int(c.split("_", 1)[0]) for c in commits), default=-1)
     pending = sorted(p for p, state in states.items() if done.get(state.split("_")[0]) != state)
-    for n, key in enumerate(pending):
-        if stop_after_batches is not None and n >= stop_after_batches:
-            break
-        batch = feed.where(period == F.lit(key))
+    merges = [[p] for p in pending[:stop_after_batches]] if stop_after_batches is not None else [pending] if pending else []
+    for periods in merges:
+        batch = feed.where(period.isin(periods))
         if version:
             batch = batch.unionByName(spark.read.schema(STATE_SCHEMA).parquet(f"{root}/state/v={version - 1}"))
         latest_status(batch).write.mode("overwrite").parquet(f"{root}/state/v={version}")
-        storage.touch(spark, f"{commits_dir}/{version:08d}_{states[key]}")
+        for p in periods:
+            storage.touch(spark, f"{commits_dir}/{version:08d}_{states[p]}")
         version += 1
     if version == 0:
         return spark.createDataFrame([], STATE_SCHEMA).drop("received_at")

@@ -16,7 +16,7 @@ from orderlens.operators import integrity
 from orderlens.operators.relations import order_items_enriched
 from orderlens.plans import publish, status
 from orderlens.sources.schemas import TABLE_NAMES, SchemaDriftError
-from orderlens.sources.tables import load_tables
+from orderlens.sources.tables import OrderTables, load_tables
 from orderlens.streaming import status_feed
 
 
@@ -59,6 +59,14 @@ def test_export_round_trip_and_month_rewrite(spark, sf001):
     month = written.where(F.col("purchase_month").isNotNull()).select("purchase_month").first()[0]
     again = publish.export_enriched_items_by_month(t, target, months=[month])
     assert again.count() == t.order_items.count()
+    # The month loses all its orders: only its lines go, and no other month changes.
+    in_month = F.trunc(F.col("order_purchase_timestamp").cast("date"), "MM") == F.lit(month)
+    fewer = t.order_items.join(t.order_headers.where(in_month), "order_id", "left_anti").select(t.order_items.columns)
+    emptied = OrderTables.from_frames(
+        spark, order_items=fewer, order_headers=t.order_headers, customers=t.customers, products=t.products
+    )
+    left = publish.export_enriched_items_by_month(emptied, target, months=[month, None])
+    assert normalize_rows(left.collect()) == normalize_rows(expected.where(~F.coalesce(F.col("purchase_month") == F.lit(month), F.lit(False))).collect())
 
 
 def test_strict_integrity_fails_before_publishing(spark, sf001):
