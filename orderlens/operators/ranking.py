@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.expressions import pct2
+from orderlens.functions.expressions import mean2, pct2
 
 
 def desc_nulls_first(c: str) -> Column:
@@ -65,7 +65,6 @@ def leaderboard(
     value: str,
     k: int,
     min_volume: int = 1,
-    avg_fn=None,
 ) -> DataFrame:
     """Groups ranked by mean ``value`` after dropping those with fewer than ``min_volume`` values.
 
@@ -73,14 +72,12 @@ def leaderboard(
     ``k`` groups with the largest mean, ties by volume descending, then keys
     ascending with nulls last.
     """
-    from orderlens.functions.expressions import mean2
+    totals = values.groupBy(*keys).agg(F.count(value).alias("volume"), F.sum(value).alias("total"))
+    return leading_means(totals, keys, k, min_volume)
 
-    avg_fn = avg_fn or mean2
-    agg = values.groupBy(*keys).agg(
-        F.count(value).alias("volume"), F.sum(value).alias("__sum")
-    )
-    agg = agg.where(F.col("volume") >= min_volume).select(
-        *keys, "volume", avg_fn(F.col("__sum"), F.col("volume")).alias("avg_value")
-    )
+
+def leading_means(totals: DataFrame, keys: Sequence[str], k: int, min_volume: int = 1) -> DataFrame:
+    """:func:`leaderboard` of groups that are summed already: ``keys``, ``volume`` and ``total``."""
+    agg = totals.where(F.col("volume") >= min_volume).select(*keys, "volume", mean2("total", "volume").alias("avg_value"))
     order = [desc_nulls_first("avg_value"), desc_nulls_last("volume")] + [asc_nulls_last(c) for c in keys]
     return top_k(agg, order, k)

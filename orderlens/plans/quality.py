@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from orderlens.functions.text import fold_name
 from orderlens.operators.ranking import asc_nulls_last
-from orderlens.operators.relations import dated_orders, order_payment
+from orderlens.operators.relations import dated_orders
 from orderlens.plans import demand, logistics, revenue
 from orderlens.sources.schemas import TABLE_NAMES
 from orderlens.sources.tables import OrderTables, table_job
@@ -115,13 +115,17 @@ def data_quality_report(t: OrderTables) -> DataFrame:
 def duplicate_rows_report(t: OrderTables) -> DataFrame:
     """Total, distinct and repeated rows of each raw table, rows compared on every column.
 
-    One grouping on all columns per table yields both counts: the number of
-    groups is the distinct count and the sum of their sizes the total.
+    Rows are told apart by two 64-bit hashes of all their values, so no text is shuffled.
+    The number of groups is the distinct count and the sum of their sizes the total.
     """
     out = None
     for name in TABLE_NAMES:
         df = t.table(name)
-        copies = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("copies"))
+        values = [F.col(f"`{c}`") for c in df.columns]
+        # A hash passes over nulls, so it also takes in where they are.
+        nulls = F.concat(*[F.when(v.isNull(), "0").otherwise("1") for v in values])
+        hashes = [F.xxhash64(F.lit(seed), nulls, *values).alias(f"hash_{seed}") for seed in (1, 2)]
+        copies = df.select(*hashes).groupBy("hash_1", "hash_2").agg(F.count(F.lit(1)).alias("copies"))
         one = copies.agg(
             F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("total_rows"),
             F.count(F.lit(1)).alias("distinct_rows"),
@@ -179,17 +183,12 @@ def order_status_counts(t: OrderTables) -> DataFrame:
 def city_name_variants(t: OrderTables) -> DataFrame:
     """Customer city spellings grouped by a case-, space- and accent-free key within a state."""
     rows = t.customers.where(F.col("customer_city").isNotNull() & F.col("customer_state").isNotNull())
-    # Fold each distinct spelling once; far fewer spellings than customers reach Python.
-    spellings = rows.select("customer_city").distinct()
-    folded = spellings.select("customer_city", fold_name(F.col("customer_city")).alias("city_key"))
-    keyed = rows.join(folded, "customer_city").select(
-        F.upper(F.trim("customer_state")).alias("state_key"),
-        "city_key",
-        "customer_city",
-    )
+    # Python folds every distinct spelling of a state once; far fewer spellings than customers reach it.
+    spellings = rows.groupBy(F.upper(F.trim("customer_state")).alias("state_key"), "customer_city").agg(F.count(F.lit(1)).alias("n"))
     return (
-        keyed.groupBy("state_key", "city_key")
-        .agg(F.count_distinct("customer_city").alias("spellings"), F.count(F.lit(1)).alias("customers"))
+        spellings.select("state_key", fold_name(F.col("customer_city")).alias("city_key"), "n")
+        .groupBy("state_key", "city_key")
+        .agg(F.count(F.lit(1)).alias("spellings"), F.sum("n").alias("customers"))
         .orderBy("state_key", "city_key")
     )
 
@@ -256,7 +255,7 @@ def reconcile_totals(t: OrderTables) -> DataFrame:
         t.customers.select("customer_id"), "customer_id", "left_semi"
     )
     known = t.products.where(F.col("product_category_name").isNotNull()).select("product_id")
-    known_lines = t.order_items.join(known, "product_id", "left_semi")
+    line_totals = t.order_items.groupBy("product_id").agg(F.sum("price").alias("price"))
     checks = [
         (
             "orders_by_year",
@@ -275,12 +274,12 @@ def reconcile_totals(t: OrderTables) -> DataFrame:
         ),
         (
             "top_categories_by_payment",
-            total(known_lines.select("order_id").join(order_payment(t), "order_id"), "order_payment_value"),
+            total(revenue.payment_credit_by_product(t).join(known, "product_id", "left_semi"), "credited"),
             total(revenue.category_payment_revenue(t), "revenue"),
         ),
         (
             "category_item_revenue",
-            total(known_lines, "price"),
+            total(line_totals.join(known, "product_id", "left_semi"), "price"),
             total(revenue.category_line_revenue(t), "revenue"),
         ),
     ]

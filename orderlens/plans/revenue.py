@@ -10,7 +10,7 @@ from orderlens.functions.sql_text import money_ratio_pct_sql, round_ratio_sql
 from orderlens.operators.ranking import (
     asc_nulls_last,
     desc_nulls_first,
-    leaderboard,
+    leading_means,
     top_k,
     with_share_of_total,
 )
@@ -106,26 +106,26 @@ def payment_value_by_month_type(t: OrderTables) -> DataFrame:
     )
 
 
+def payment_credit_by_product(t: OrderTables) -> DataFrame:
+    """Per product: the sum over its lines of the line's whole-order payment total."""
+    lines = t.order_items.select("order_id", "product_id").join(order_payment(t), "order_id")
+    return lines.groupBy("product_id").agg(F.sum("order_payment_value").alias("credited"))
+
+
 def category_payment_revenue(t: OrderTables) -> DataFrame:
     """Per category: the sum over its lines of the line's whole-order payment total.
 
-    Lines are first counted per (order, product), which collapses repeated
-    products and hot products before the product lookup, then per (order,
-    category), so the join to per-order payments sees one row per pair.
+    Lines meet their order's total first and are summed per product, which
+    collapses hot products before the product lookup.
     """
     products = t.products.where(F.col("product_category_name").isNotNull()).select(
         "product_id", "product_category_name"
     )
-    per_product = t.order_items.groupBy("order_id", "product_id").agg(F.count(F.lit(1)).alias("n"))
-    pairs = (
-        per_product.join(products, "product_id")
-        .groupBy("order_id", "product_category_name")
-        .agg(F.sum("n").alias("lines"))
-    )
     return (
-        pairs.join(order_payment(t), "order_id")
+        payment_credit_by_product(t)
+        .join(products, "product_id")
         .groupBy(F.col("product_category_name").alias("category"))
-        .agg(F.sum(F.col("order_payment_value") * F.col("lines")).cast(MONEY).alias("revenue"))
+        .agg(F.sum("credited").cast(MONEY).alias("revenue"))
     )
 
 
@@ -318,8 +318,9 @@ def category_price_leaderboard(t: OrderTables, min_volume: int = 100, k: int = 1
     products = t.products.where(F.col("product_category_name").isNotNull()).select(
         "product_id", F.col("product_category_name").alias("category")
     )
-    values = t.order_items.select("product_id", "price").join(products, "product_id")
-    return leaderboard(values, ["category"], "price", k, min_volume)
+    per_product = t.order_items.groupBy("product_id").agg(F.count("price").alias("n"), F.sum("price").alias("s"))
+    totals = per_product.join(products, "product_id").groupBy("category").agg(F.sum("n").alias("volume"), F.sum("s").alias("total"))
+    return leading_means(totals, ["category"], k, min_volume)
 
 
 @table_job
