@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.expressions import (
@@ -24,7 +26,7 @@ from orderlens.operators.ranking import (
     ranked,
     top_k,
 )
-from orderlens.operators.relations import order_delivery, order_early, order_freight, order_state
+from orderlens.operators.relations import order_freight, order_state
 from orderlens.sources.tables import OrderTables, table_job
 
 PURCHASED = "order_purchase_timestamp"
@@ -121,13 +123,16 @@ def delivery_times(t: OrderTables) -> DataFrame:
     )
 
 
-def _state_means(relation: DataFrame, seconds: str, t: OrderTables) -> DataFrame:
+def _durations_by_state(t: OrderTables, start: str, end: str) -> DataFrame:
+    """``state`` and ``seconds`` from ``start`` to ``end`` of every order that has both times and a customers row."""
+    orders = t.order_headers.where(F.col(start).isNotNull() & F.col(end).isNotNull())
+    customers = t.customers.select("customer_id", F.col("customer_state").alias("state"))
+    return orders.select("customer_id", elapsed_seconds(start, end).alias("seconds")).join(customers, "customer_id")
+
+
+def _state_means(t: OrderTables, start: str, end: str) -> DataFrame:
     """Per customer state: exact sum and count of a per-order duration in seconds."""
-    return (
-        relation.join(order_state(t), "order_id")
-        .groupBy(F.col("customer_state").alias("state"))
-        .agg(F.sum(seconds).alias("s"), F.count(seconds).alias("n"))
-    )
+    return _durations_by_state(t, start, end).groupBy("state").agg(F.sum("seconds").alias("s"), F.count("seconds").alias("n"))
 
 
 @table_job
@@ -137,7 +142,7 @@ def delivery_time_extremes(t: OrderTables, k: int = 5) -> DataFrame:
     Ranks use the unrounded mean (an exact decimal quotient); ties go to state
     ascending, null last. Ranking runs on the per-state aggregate only.
     """
-    means = _state_means(order_delivery(t), "delivery_seconds", t).select(
+    means = _state_means(t, PURCHASED, DELIVERED).select(
         "state",
         (F.col("s") / F.col("n").cast("decimal(20,0)")).alias("mean_seconds"),
         mean_days2("s", "n").alias("avg_delivery_days"),
@@ -155,7 +160,7 @@ def delivery_time_extremes(t: OrderTables, k: int = 5) -> DataFrame:
 @table_job
 def fastest_vs_estimate(t: OrderTables, k: int = 5) -> DataFrame:
     """The ``k`` states delivering furthest ahead of the estimate on average (rounded mean)."""
-    means = _state_means(order_early(t), "early_seconds", t).select(
+    means = _state_means(t, DELIVERED, ESTIMATED).select(
         F.lit("fastest_vs_estimate").alias("kind"), "state", mean_days2("s", "n").alias("avg_days_early")
     )
     return top_k(means, [desc_nulls_last("avg_days_early"), asc_nulls_last("state")], k)
@@ -281,11 +286,7 @@ def delivery_sla_by_payment_type(t: OrderTables) -> DataFrame:
 
 
 def _state_delivery_days(t: OrderTables) -> DataFrame:
-    return (
-        order_delivery(t)
-        .join(order_state(t), "order_id")
-        .select(F.col("customer_state").alias("state"), "delivery_seconds", "delivery_days")
-    )
+    return _durations_by_state(t, PURCHASED, DELIVERED).select("state", seconds_to_days("seconds").alias("delivery_days"))
 
 
 @table_job
@@ -324,7 +325,94 @@ def approx_delivery_quantiles_by_state(t: OrderTables, accuracy: int = 1000) ->
     )
 
 
+@table_job
+def late_delivery_causes(t: OrderTables) -> DataFrame:
+    """Late deliveries per route between seller and buyer states, split by who lost the time.
+
+    A late delivery is the seller's if the parcel was handed over after the seller's deadline
+    by at least as much as it reached the buyer after the estimate; else it arose in transit.
+    An order counts once per seller, by the earliest deadline of that seller's lines.
+    """
+    handed = "order_delivered_carrier_date"
+    deadlines = t.order_items.groupBy("order_id", "seller_id").agg(F.min("shipping_limit_date").alias("deadline"))
+    orders = t.order_headers.where(F.col(handed).isNotNull() & F.col(DELIVERED).isNotNull() & F.col(ESTIMATED).isNotNull())
+    late_by = elapsed_seconds(ESTIMATED, DELIVERED)
+    shipments = (
+        deadlines.join(orders.select("order_id", "customer_id", handed, late_by.alias("late_by")), "order_id")
+        .join(t.sellers.select("seller_id", "seller_state"), "seller_id", "left")
+        .join(t.customers.select("customer_id", "customer_state"), "customer_id", "left")
+    )
+    late, by_seller = F.col("late_by") > 0, elapsed_seconds("deadline", handed) >= F.col("late_by")
+    return shipments.groupBy("seller_state", "customer_state").agg(
+        F.count(F.lit(1)).alias("shipments"),
+        F.count_if(late).alias("late_shipments"),
+        F.count_if(late & by_seller).alias("late_by_seller"),
+        F.count_if(late & ~F.coalesce(by_seller, F.lit(False))).alias("late_in_transit"),
+    )
+
+
+@table_job
+def freight_outliers(t: OrderTables) -> DataFrame:
+    """Order lines whose freight is over the upper quartile of the buyer's state by 1.5 times the quartiles' distance.
+
+    Quartiles are exact. They come from one row per state and amount, so no task holds all
+    lines of a state. Copies of a line count once.
+    """
+    cents = (F.col("freight_value") * 100).cast("bigint").alias("cents")
+    lines = t.order_items.where("freight_value IS NOT NULL").select("order_id", "order_item_id", "product_id", "freight_value", cents)
+    lines = lines.dropDuplicates(["order_id", "order_item_id"]).join(order_state(t), "order_id")
+    amounts = lines.groupBy("customer_state", "cents").agg(F.count(F.lit(1)).alias("n"))
+    state = Window.partitionBy("customer_state")
+    upto = F.sum("n").over(state.orderBy("cents"))
+    amounts = amounts.select("customer_state", "cents", "n", upto.alias("upto"), F.sum("n").over(state).alias("size"))
+
+    def four_times_quartile(k: int) -> Column:
+        place = k * (F.col("size") - 1)
+        low = F.floor(place / 4)
+        value_at = lambda rank: F.max(F.when((rank < F.col("upto")) & (rank >= F.col("upto") - F.col("n")), F.col("cents")))
+        part = F.max(place % 4)
+        return (4 - part) * value_at(low) + part * value_at(F.least(low + 1, F.col("size") - 1))
+
+    quartiles = amounts.groupBy("customer_state").agg(four_times_quartile(1).alias("q1"), four_times_quartile(3).alias("q3"))
+    # q3 + 1.5 * (q3 - q1), in steps of 0.00001.
+    limit = ((5 * F.col("q3") - 3 * F.col("q1")) * 125).cast("decimal(20,0)") * F.lit(Decimal("0.00001"))
+    limits = quartiles.select(F.col("customer_state").alias("state"), limit.cast("decimal(18,5)").alias("upper_limit"))
+    far = lines.join(limits, F.col("customer_state").eqNullSafe(F.col("state"))).where("freight_value > upper_limit")
+    return far.join(t.products.select("product_id", "product_weight_g"), "product_id", "left").select(
+        "order_id", "order_item_id", "customer_state", "product_id", "product_weight_g", "freight_value", "upper_limit"
+    )
+
+
 # DuckDB statements over the raw tables stating what some of these analyses return.
+LATE_DELIVERY_CAUSES_SQL = """
+with parcels as (
+  select order_id, seller_id, min(shipping_limit_date) as deadline from order_items group by all),
+timed as (
+  select s.seller_state, c.customer_state, o.order_delivered_customer_date > o.order_estimated_delivery_date as late,
+         o.order_delivered_carrier_date - p.deadline >= o.order_delivered_customer_date - o.order_estimated_delivery_date as by_seller
+  from parcels p join order_headers o using (order_id) left join sellers s using (seller_id) left join customers c using (customer_id)
+  where o.order_delivered_carrier_date is not null and o.order_delivered_customer_date is not null
+    and o.order_estimated_delivery_date is not null)
+select seller_state, customer_state, count(*) as shipments, count(*) filter (where late) as late_shipments,
+       count(*) filter (where late and by_seller) as late_by_seller, count(*) filter (where late and not by_seller) as late_in_transit
+from timed group by all
+"""
+
+FREIGHT_OUTLIERS_SQL = """
+with lines as (
+  select distinct on (i.order_id, i.order_item_id) i.order_id, i.order_item_id, c.customer_state, i.product_id, i.freight_value
+  from order_items i join order_headers o using (order_id) join customers c using (customer_id) where i.freight_value is not null),
+quartiles as (
+  select customer_state, quantile_cont(cast(freight_value * 100 as double), 0.25) as q1,
+         quantile_cont(cast(freight_value * 100 as double), 0.75) as q3
+  from lines group by customer_state),
+limits as (select customer_state, cast((q3 + 1.5 * (q3 - q1)) * 1000 as bigint) as steps from quartiles)
+select l.order_id, l.order_item_id, l.customer_state, l.product_id, p.product_weight_g, l.freight_value,
+       cast(cast(m.steps as decimal(18,0)) * 0.00001 as decimal(18,5)) as upper_limit
+from lines l join limits m on l.customer_state is not distinct from m.customer_state left join products p using (product_id)
+where cast(l.freight_value * 100000 as bigint) > m.steps
+"""
+
 FREIGHT_BY_STATE_SQL = f"""
 select c.customer_state as state, cast(sum(f.v) as decimal(18,2)) as total_freight,
        {round_ratio_sql("sum(f.v)", "count(f.v)")} as avg_freight

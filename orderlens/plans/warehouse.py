@@ -7,11 +7,14 @@ earlier run are never disturbed. A run that was stopped is repeated with another
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.expressions import MONEY, elapsed_seconds, mean2, seconds_to_days
+from orderlens.functions.expressions import MONEY, elapsed_seconds, mean2, month_start, seconds_to_days
 from orderlens.functions.text import fold_name, single_spaced
+from orderlens.operators.relations import dated_orders
 from orderlens.session import fresh_work_dir
 from orderlens.sources.tables import OrderTables, table_job
 
@@ -100,6 +103,95 @@ def publish_order_summary(t: OrderTables, target_dir: str | None = None, table:
     return t.spark.table(table)
 
 
+@table_job
+def allocate_payments_to_lines(t: OrderTables, target_dir: str | None = None) -> DataFrame:
+    """Write every payment split over its order's lines by price plus freight, to ``target_dir/allocated``.
+
+    Lines are taken in order. Each gets what is due up to it, cut to whole cents, less what
+    the lines before it got, so the parts add up to the payment. Where all lines cost
+    nothing, the first one takes the payment. Payments of orders without lines go to
+    ``target_dir/without_lines``. Copies of a line or payment count once.
+    """
+    target = target_dir or fresh_work_dir(t.spark, "allocated_payments")
+    cents = lambda c: (F.coalesce(c, F.lit(0)) * 100).cast("bigint")
+    lines = t.order_items.select(
+        "order_id", "order_item_id", "product_id", "seller_id", (cents("price") + cents("freight_value")).alias("weight")
+    )
+    order = Window.partitionBy("order_id")
+    in_order = order.orderBy("order_item_id")
+    lines = lines.repartition("order_id").dropDuplicates(["order_id", "order_item_id"]).select(
+        "*", F.row_number().over(in_order).alias("no"), F.sum("weight").over(in_order).alias("upto"), F.sum("weight").over(order).alias("all")
+    )
+    payments = t.payments.where("payment_value IS NOT NULL").dropDuplicates(["order_id", "payment_sequential"])
+
+    def due(weight: Column, nothing_weighed: Column) -> Column:
+        paid = cents("payment_value").cast("decimal(19,0)") * weight.cast("decimal(19,0)")
+        return F.when(F.col("all") == 0, nothing_weighed).otherwise(F.call_function("div", paid, F.col("all").cast("decimal(19,0)")))
+
+    before = due(F.col("upto") - F.col("weight"), F.when(F.col("no") == 1, 0).otherwise(cents("payment_value")))
+    part = due(F.col("upto"), cents("payment_value")) - before
+    parts = payments.select("order_id", "payment_sequential", "payment_type", "payment_value").join(lines, "order_id").select(
+        "order_id", "payment_sequential", "order_item_id", "payment_type", "product_id", "seller_id",
+        (part.cast("decimal(19,0)") * F.lit(Decimal("0.01"))).cast(MONEY).alias("allocated_value"),
+    )
+    _written(payments.join(t.order_items.select("order_id"), "order_id", "left_anti"), f"{target}/without_lines")
+    return _written(parts, f"{target}/allocated")
+
+
+@table_job
+def publish_sales_cube(t: OrderTables, target_dir: str | None = None) -> DataFrame:
+    """Write orders, buyers, lines and revenue by purchase month, buyer state and category, with all subtotals.
+
+    ``grouped_by`` names the dimensions of a row; null in one of them stands for an unknown
+    value, and in others for all values. Lines are first brought to one row per order and category.
+    """
+    target = target_dir or fresh_work_dir(t.spark, "sales_cube")
+    names = ["month", "state", "category"]
+    orders = dated_orders(t).select("order_id", "customer_id", month_start("order_purchase_timestamp").alias("month"))
+    buyers = t.customers.select("customer_id", "customer_unique_id", F.col("customer_state").alias("state"))
+    products = t.products.select("product_id", F.col("product_category_name").alias("category"))
+    count = F.count(F.lit(1))
+    baskets = t.order_items.join(products, "product_id", "left").groupBy("order_id", "category").agg(
+        count.alias("n"), F.sum("price").alias("value")
+    )
+    cube = baskets.join(orders.join(buyers, "customer_id", "left"), "order_id").cube(*names).agg(
+        F.concat_ws(",", *[F.when(F.grouping(c) == 0, c) for c in names]).alias("grouped_by"),
+        F.count_distinct("order_id").alias("orders"),
+        F.count_distinct("customer_unique_id").alias("buyers"),
+        F.sum("n").alias("lines"),
+        F.sum("value").cast(MONEY).alias("revenue"),
+    )
+    label = F.when(F.col("grouped_by") == "", "total").otherwise(F.col("grouped_by")).alias("grouped_by")
+    return _written(cube.select(label, *names, "orders", "buyers", "lines", "revenue"), target)
+
+
+@table_job
+def backfill_status_history(t: OrderTables, target_dir: str | None = None) -> DataFrame:
+    """Write the status feed's events, completed from the order snapshot for orders that the feed doesn't cover.
+
+    Copies of an event become one, as first received. Snapshot events have the source
+    ``snapshot`` and no time of receipt.
+    """
+    target = target_dir or fresh_work_dir(t.spark, "status_history")
+    log = t.order_status_log
+    first = F.min(F.struct("received_at", "source_system")).alias("first")
+    fed = log.groupBy("order_id", "order_status", "status_time").agg(first).select(
+        "order_id", "order_status", "status_time", "first.source_system", "first.received_at"
+    )
+    times = {
+        "created": "order_purchase_timestamp",
+        "approved": "order_approved_at",
+        "shipped": "order_delivered_carrier_date",
+        "delivered": "order_delivered_customer_date",
+    }
+    events = F.array(*[F.struct(F.lit(s).alias("order_status"), F.col(c).alias("status_time")) for s, c in times.items()])
+    known = t.order_headers.join(log.select("order_id"), "order_id", "left_anti").select("order_id", F.inline(events))
+    known = known.where("status_time IS NOT NULL").select(
+        "*", F.lit("snapshot").alias("source_system"), F.lit(None).cast("timestamp_ntz").alias("received_at")
+    )
+    return _written(fed.unionByName(known), target)
+
+
 @table_job
 def standardize_customer_cities(t: OrderTables, target_dir: str | None = None) -> DataFrame:
     """Write the customers table with the most used spelling of each city, and upper-case states.
@@ -175,3 +267,46 @@ best as (select state, city, first(spelling order by n desc, spelling) as custom
 select customer_id, customer_unique_id, customer_zip_code_prefix, best.customer_city, named.state as customer_state
 from named left join best on named.state is not distinct from best.state and named.city = best.city
 """
+
+ALLOCATED_PAYMENTS_SQL = """
+with lines as (
+  select distinct on (order_id, order_item_id) order_id, order_item_id, product_id, seller_id,
+         cast((price + coalesce(freight_value, 0)) * 100 as hugeint) as weight from order_items),
+summed as (
+  select *, sum(weight) over (partition by order_id order by order_item_id) as upto, sum(weight) over (partition by order_id) as total,
+         row_number() over (partition by order_id order by order_item_id) as no from lines),
+paid as (
+  select distinct on (order_id, payment_sequential) order_id, payment_sequential, payment_type,
+         cast(payment_value * 100 as hugeint) as cents from payments where payment_value is not null)
+select order_id, payment_sequential, order_item_id, payment_type, product_id, seller_id,
+       cast(cast(case when total = 0 then case when no = 1 then cents else 0 end
+                 else cast(cents * upto as hugeint) // cast(total as hugeint)
+                      - cast(cents * (upto - weight) as hugeint) // cast(total as hugeint) end as decimal(18,0)) * 0.01 as decimal(18,2)) as allocated_value
+from paid join summed using (order_id)
+"""
+
+SALES_CUBE_SQL = """
+with lines as (
+  select cast(date_trunc('month', o.order_purchase_timestamp) as date) as month, c.customer_state as state,
+         p.product_category_name as category, i.order_id, c.customer_unique_id, i.price
+  from order_items i join order_headers o using (order_id) left join customers c using (customer_id) left join products p using (product_id)
+  where o.order_purchase_timestamp is not null)
+select coalesce(nullif(concat_ws(',', case when grouping(month) = 0 then 'month' end, case when grouping(state) = 0 then 'state' end,
+                                 case when grouping(category) = 0 then 'category' end), ''), 'total') as grouped_by,
+       month, state, category, count(distinct order_id) as orders, count(distinct customer_unique_id) as buyers, count(*) as lines,
+       cast(sum(price) as decimal(18,2)) as revenue
+from lines group by cube (month, state, category)
+"""
+
+STATUS_HISTORY_SQL = """
+with fed as (
+  select distinct on (order_id, order_status, status_time) order_id, order_status, status_time, source_system, received_at
+  from order_status_log order by order_id, order_status, status_time, received_at, source_system),
+open as (select * from order_headers where order_id not in (select order_id from order_status_log)),
+known as (
+  select order_id, 'created' as order_status, order_purchase_timestamp as status_time from open
+  union all select order_id, 'approved', order_approved_at from open
+  union all select order_id, 'shipped', order_delivered_carrier_date from open
+  union all select order_id, 'delivered', order_delivered_customer_date from open)
+select * from fed union all select *, 'snapshot', null from known where status_time is not null
+"""

@@ -114,6 +114,11 @@ CASES = {
     "publish_valid_tables": (warehouse.publish_valid_tables, warehouse.VALID_TABLES_SQL),
     "publish_order_summary": (warehouse.publish_order_summary, warehouse.ORDER_SUMMARY_SQL),
     "standardize_customer_cities": (warehouse.standardize_customer_cities, warehouse.STANDARD_CITIES_SQL),
+    "late_delivery_causes": (logistics.late_delivery_causes, logistics.LATE_DELIVERY_CAUSES_SQL),
+    "freight_outliers": (logistics.freight_outliers, logistics.FREIGHT_OUTLIERS_SQL),
+    "allocate_payments_to_lines": (warehouse.allocate_payments_to_lines, warehouse.ALLOCATED_PAYMENTS_SQL),
+    "publish_sales_cube": (warehouse.publish_sales_cube, warehouse.SALES_CUBE_SQL),
+    "backfill_status_history": (warehouse.backfill_status_history, warehouse.STATUS_HISTORY_SQL),
     "review_answer_hours_by_month": (reviews.review_answer_hours_by_month, reviews.REVIEW_ANSWER_HOURS_BY_MONTH_SQL),
 }
 
