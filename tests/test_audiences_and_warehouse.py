@@ -121,3 +121,36 @@ def test_standard_cities_stay_when_run_again(spark, t):
     assert [(r.customer_city, r.customer_state) for r in once.orderBy("customer_id").collect()] == [("São Paulo", "SP")] * 4 + [(None, "SP")]
     again = warehouse.standardize_customer_cities(OrderTables.from_frames(spark, customers=once))
     assert sorted(map(str, again.collect())) == sorted(map(str, once.collect()))
+
+
+def test_allocated_parts_add_up_to_the_payment(spark):
+    cent = D("0.01")
+    items = [(1, n, n, 1, D("1.00"), None) for n in (1, 2, 3, 3)] + [(2, 5, 1, 1, D("0.00"), None), (2, 7, 1, 1, D("0.00"), D("0.00"))]
+    payments = [(1, 1, "boleto", D("10.00")), (1, 1, "boleto", D("10.00")), (1, 2, "voucher", cent), (2, 1, None, D("4.00"))]
+    payments += [(3, 1, "voucher", D("2.00")), (1, 3, "voucher", None)]
+    tables = OrderTables.from_frames(
+        spark,
+        order_items=spark.createDataFrame(items, ITEM),
+        payments=spark.createDataFrame(payments, "order_id bigint, payment_sequential int, payment_type string, payment_value decimal(18,2)"),
+    )
+    target = new_folder()
+    found = warehouse.allocate_payments_to_lines(tables, target).orderBy("order_id", "payment_sequential", "order_item_id").collect()
+    assert [r.allocated_value for r in found] == [D("3.33"), D("3.33"), D("3.34"), 0, 0, cent, D("4.00"), 0]
+    assert [r.order_id for r in spark.read.parquet(f"{target}/without_lines").collect()] == [3]
+
+
+def test_events_come_from_the_feed_or_the_snapshot(spark):
+    """Events made up for the test."""
+    at, later = day("2018-03-01 10:00"), day("2018-03-02 10:00")
+    log = [(1, "created", at, "erp", later), (1, "created", at, "checkout", later), (9, "shipped", at, "erp", at)]
+    orders = [(1, at, at, None, None), (2, at, None, None, later), (3, None, None, None, None)]
+    times = "order_purchase_timestamp, order_approved_at, order_delivered_carrier_date, order_delivered_customer_date"
+    tables = OrderTables.from_frames(
+        spark,
+        order_status_log=spark.createDataFrame(
+            log, "order_id bigint, order_status string, status_time timestamp_ntz, source_system string, received_at timestamp_ntz"
+        ),
+        order_headers=spark.createDataFrame(orders, "order_id bigint, " + times.replace(",", " timestamp_ntz,") + " timestamp_ntz"),
+    )
+    found = {(r.order_id, r.order_status, r.source_system) for r in warehouse.backfill_status_history(tables, new_folder()).collect()}
+    assert found == {(1, "created", "checkout"), (2, "created", "snapshot"), (2, "delivered", "snapshot"), (9, "shipped", "erp")}
