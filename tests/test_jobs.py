@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from compare import assert_same, normalize_rows
 from orderlens.operators import integrity
 from orderlens.operators.relations import order_items_enriched
-from orderlens.plans import publish, status
+from orderlens.plans import pack, publish, status
 from orderlens.sources.schemas import TABLE_NAMES, SchemaDriftError
 from orderlens.sources.tables import OrderTables, load_tables
 from orderlens.streaming import status_feed
@@ -167,3 +167,17 @@ def test_hourly_counts_stream_matches_batch(spark, sf001):
     status_feed.start_hourly_status_counts(spark, landing, f"{work}/counts", f"{work}/ckpt", max_files_per_trigger=1)
     result = status_feed.read_hourly_status_counts(spark, f"{work}/counts")
     assert_same(result, sf001, status.HOURLY_STATUS_COUNTS_SQL)
+
+
+def test_second_pack_replaces_the_first(spark, sf0001):
+    t, out = load_tables(spark, sf0001), scratch()
+    names = ("customers", "products", "order_items", "payments")
+    fewer = OrderTables.from_frames(
+        spark, order_headers=t.order_headers.where("order_id % 3 > 0"), **{name: t.table(name) for name in names}
+    )
+    for tables in (t, fewer):
+        counts = {r.query_name: r.rows for r in pack.run_analysis_pack(tables, out).collect()}
+    assert len(counts) == len(pack.PACK) == 20
+    for name, analysis in pack.PACK:
+        want = normalize_rows(analysis(fewer).collect())
+        assert normalize_rows(spark.read.parquet(f"{out}/{name}").collect()) == want and len(want) == counts[name]
