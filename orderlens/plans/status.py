@@ -182,3 +182,15 @@ select source_system, order_status, count(*) as stays, avg(hours) as mean_hours,
        quantile_cont(hours, 0.5) as p50_hours, quantile_cont(hours, 0.9) as p90_hours
 from ended group by 1, 2
 """
+
+MISSED_HANDOVERS_SQL = """
+with deadlines as (
+  select order_id, min(shipping_limit_date) as deadline from order_items group by order_id
+)
+select order_id, deadline,
+       list(order_status order by status_time desc, order_status desc)[1] as last_status
+from order_status_log join deadlines using (order_id)
+where received_at <= deadline and deadline < (select max(received_at) from order_status_log)
+group by order_id, deadline
+having not bool_or(order_status in ('shipped', 'delivered', 'canceled', 'unavailable'))
+"""

@@ -1,6 +1,6 @@
 """Streaming jobs over the order-status feed.
 
-Both read the feed with ``readStream`` and write through ``foreachBatch`` into
+All read the feed with ``readStream`` and write through ``foreachBatch`` into
 tables whose every micro-batch lands in partitions named by its batch id, with
 dynamic partition overwrite. A micro-batch replayed after a failure therefore
 replaces its own earlier output instead of appending a second copy, and the
@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from orderlens.session import fresh_work_dir
 from orderlens.sources import storage
 from orderlens.sources.schemas import TABLE_SCHEMAS
-from orderlens.sources.tables import table_path
+from orderlens.sources.tables import read_table, table_path
 
 EVENT_KEY = ["order_id", "order_status", "status_time"]
 FEED_SCHEMA = TABLE_SCHEMAS["order_status_log"]
@@ -32,6 +32,13 @@ DEDUP_SCHEMA = T.StructType(
         T.StructField("batch", T.LongType()),
     ]
 )
+# Statuses after which an order no longer waits for its seller.
+HANDED_OVER_OR_ENDED = ("shipped", "delivered", "canceled", "unavailable")
+WAITING_SCHEMA = (
+    "order_id bigint, deadline timestamp_ntz, last struct<status_time: timestamp_ntz, order_status: string>,"
+    " settled boolean, batch bigint, slot int"
+)
+ALERT_SCHEMA = "order_id bigint, deadline timestamp_ntz, last_status string, batch bigint"
 COUNT_SCHEMA = T.StructType(
     [
         T.StructField("window_start", T.TimestampNTZType()),
@@ -177,3 +184,68 @@ def hourly_status_counts_stream(spark: SparkSession, folder: str, work_dir: str
         spark, table_path(folder, "order_status_log"), f"{work}/hours", f"{work}/checkpoint"
     )
     return read_hourly_status_counts(spark, f"{work}/hours")
+
+
+def start_missed_handover_alerts(
+    spark: SparkSession,
+    feed_path: str,
+    order_items: DataFrame,
+    target_dir: str,
+    checkpoint_dir: str,
+    max_files_per_trigger: int | None = None,
+) -> None:
+    """Append an alert to ``target_dir/alerts`` for every order not shipped by its deadline.
+
+    The deadline is the earliest shipping limit of the order's lines. The feed's files must
+    arrive in order of ``received_at``, by their modification times: once it passes a deadline,
+    the order is judged by the events received until then, and later ones change nothing.
+
+    Orders whose deadline is still ahead wait in ``target_dir/waiting``, so what a micro-batch
+    reads there grows with the orders under way, not with the feed. Micro-batches write to two
+    slots in turn: one that is replayed finds the slot of its predecessor untouched.
+    """
+    waiting_dir = f"{target_dir}/waiting"
+
+    def judge(batch_df: DataFrame, batch_id: int) -> None:
+        limits = order_items.join(batch_df.select("order_id").distinct(), "order_id", "left_semi")
+        deadlines = limits.groupBy("order_id").agg(F.min("shipping_limit_date").alias("deadline"))
+        in_time = batch_df.join(deadlines, "order_id").where("received_at <= deadline")
+        seen = in_time.select(
+            "order_id",
+            "deadline",
+            F.struct("status_time", "order_status").alias("last"),
+            F.col("order_status").isin(*HANDED_OVER_OR_ENDED).alias("settled"),
+        )
+        if batch_id > 0:
+            waiting = spark.read.schema(WAITING_SCHEMA).parquet(waiting_dir)
+            waiting = waiting.where((F.col("slot") == (batch_id - 1) % 2) & (F.col("batch") == batch_id - 1))
+            seen = seen.unionByName(waiting.drop("batch", "slot"))
+        orders = seen.groupBy("order_id", "deadline").agg(F.max("last").alias("last"), F.bool_or("settled").alias("settled"))
+        orders = orders.withColumn("batch", F.lit(batch_id).cast("bigint"))
+        now = F.lit(batch_df.agg(F.max("received_at").cast("string")).first()[0]).cast("timestamp_ntz")
+        passed = F.coalesce(F.col("deadline") < now, F.lit(False))
+        _write_batch(orders.where(~passed).withColumn("slot", F.lit(batch_id % 2)), waiting_dir, ["slot"])
+        missed = orders.where(passed & ~F.col("settled"))
+        alerts = missed.select("order_id", "deadline", F.col("last.order_status").alias("last_status"), "batch")
+        _write_batch(alerts, f"{target_dir}/alerts", ["batch"])
+
+    stream = _feed_stream(spark, feed_path, max_files_per_trigger)
+    _run(stream.writeStream.foreachBatch(judge), checkpoint_dir)
+
+
+def read_missed_handover_alerts(spark: SparkSession, target_dir: str) -> DataFrame:
+    """All alerts raised so far by :func:`start_missed_handover_alerts`, one per order at most."""
+    return spark.read.schema(ALERT_SCHEMA).parquet(f"{target_dir}/alerts").drop("batch")
+
+
+def missed_handover_alerts_stream(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+    """Run the alerts over ``folder``'s status feed and return those raised by its end."""
+    work = work_dir or fresh_work_dir(spark, "missed_handovers")
+    start_missed_handover_alerts(
+        spark,
+        table_path(folder, "order_status_log"),
+        read_table(spark, folder, "order_items"),
+        f"{work}/handovers",
+        f"{work}/checkpoint",
+    )
+    return read_missed_handover_alerts(spark, f"{work}/handovers")

@@ -141,7 +141,10 @@ def _split_feed(spark, folder: str, parts: int) -> list[str]:
 def _land(files: list[str], landing: str) -> None:
     os.makedirs(landing, exist_ok=True)
     for f in files:
-        shutil.copy(f, f"{landing}/{os.path.basename(os.path.dirname(f))}.parquet")
+        landed = f"{landing}/{os.path.basename(os.path.dirname(f))}.parquet"
+        shutil.copy(f, landed)
+        # Streams take files in order of their times, which are equal for files copied at once.
+        os.utime(landed, (1_500_000_000 + len(os.listdir(landing)),) * 2)
 
 
 def test_dedup_stream_restarts_without_loss_or_repeats(spark, sf001):
@@ -169,6 +172,47 @@ def test_hourly_counts_stream_matches_batch(spark, sf001):
     assert_same(result, sf001, status.HOURLY_STATUS_COUNTS_SQL)
 
 
+def test_handover_alerts_do_not_depend_on_batches_or_restarts(spark, sf001):
+    files = _split_feed(spark, sf001, 4)
+    work = scratch()
+    landing = scratch() + "/landing"
+    items = load_tables(spark, sf001).order_items
+    for landed in (files[:1], files[1:]):
+        _land(landed, landing)
+        status_feed.start_missed_handover_alerts(spark, landing, items, f"{work}/alerts", f"{work}/ckpt", max_files_per_trigger=1)
+    assert_same(status_feed.read_missed_handover_alerts(spark, f"{work}/alerts"), sf001, status.MISSED_HANDOVERS_SQL)
+
+
+def test_handover_alerts_judge_orders_by_what_was_known_at_the_deadline(spark):
+    # Made-up events of orders due on day 10 (9 has no lines), received on the day given last.
+    day = "TIMESTAMP_NTZ'2018-03-{:02} 00:00:00'".format
+    events = [
+        (1, "created", 1, 1), (1, "approved", 1, 2), (1, "shipped", 9, 11),  # reported too late: alert with the greater of two statuses
+        (2, "created", 1, 1), (2, "shipped", 12, 10),  # reported just in time
+        (3, "created", 1, 11),  # unknown until the deadline had passed
+        (4, "created", 1, 3), (4, "canceled", 2, 4),
+        (5, "invoiced", 3, 10),  # alert
+        (9, "created", 1, 1),
+        (6, "created", 1, 12),  # due on day 12, which nothing is received after
+    ]
+    rows = " UNION ALL ".join(
+        f"SELECT {order}L AS order_id, '{name}' AS order_status, {day(at)} AS status_time, 'erp' AS source_system, {day(got)} AS received_at"
+        for order, name, at, got in events
+    )
+    items = spark.sql(" UNION ALL ".join(
+        f"SELECT {order}L AS order_id, {day(due)} AS shipping_limit_date" for order, due in
+        [(1, 10), (1, 20), (2, 10), (3, 10), (4, 10), (5, 10), (6, 12)]
+    ))
+    for received in ([range(1, 32)], [range(1, 10), range(10, 11), range(11, 32)]):
+        work, feed = scratch(), scratch() + "/feed"
+        for days in received:
+            batch = spark.sql(rows).where(F.dayofmonth("received_at").isin(list(days)))
+            batch.coalesce(1).write.mode("append").parquet(feed)
+            status_feed.start_missed_handover_alerts(spark, feed, items, f"{work}/alerts", f"{work}/ckpt")
+        alerts = status_feed.read_missed_handover_alerts(spark, f"{work}/alerts").collect()
+        assert sorted((a.order_id, a.deadline.day, a.last_status) for a in alerts) == [(1, 10, "created"), (5, 10, "invoiced")]
+
+
 def test_second_pack_replaces_the_first(spark, sf0001):
     t, out = load_tables(spark, sf0001), scratch()
     names = ("customers", "products", "order_items", "payments")
