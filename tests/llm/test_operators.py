@@ -219,6 +219,42 @@ def test_licences(docs):
     assert found[6].n_words == 0 and found[1].spans == []
 
 
+def fewest_edits(notice: str, line: str) -> int:
+    """Edits between ``notice`` and the part of ``line`` nearest to it, by the whole table."""
+    row = [0] * (len(line) + 1)
+    for i, letter in enumerate(notice, 1):
+        above, row = row, [i]
+        for j, other in enumerate(line, 1):
+            row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (letter != other)))
+    return min(row)
+
+
+def test_licences_match_a_search_of_every_place():
+    rng = random.Random(5)
+    for seed in range(12):
+        # Notices with random edits on both sides of what is allowed, and exact phrases, between made-up words.
+        chosen = rng.sample(sorted(licenses.NOTICES), 2)
+        pieces = [edited(n, len(n) // licenses.CHARS_PER_EDIT + rng.randint(-2, 1), rng) for n in chosen]
+        pieces += rng.choices(["CC-BY", "All rights (reserved)", "General Public License", "all rights"], k=3)
+        rng.shuffle(pieces)
+        text = "; ".join(p + " " + sentence(seed, 4) for p in pieces)
+        words = "".join(c.lower() if c.isalnum() or not c.isascii() else " " for c in text).split()
+        n_words, spans = licenses.find_spans(text)
+        assert n_words == len(words)
+
+        phrases = {tuple(phrase.split()): label for phrase, label in licenses.EXACT_PHRASES.items()}
+        places = [(i, phrases[p]) for i in range(n_words) for p in phrases if tuple(words[i : i + len(p)]) == p]
+        assert sorted((s["first_word"], s["label"]) for s in spans if s["exact_phrase"]) == sorted(places)
+
+        line = " " + " ".join(words) + " "
+        near = {label for n, label in licenses.NOTICES.items() if fewest_edits(n, line) <= max(1, len(n) // licenses.CHARS_PER_EDIT)}
+        assert {s["label"] for s in spans if not s["exact_phrase"]} == near
+
+
+def test_licences_of_no_documents(none):
+    assert licenses.scan(none).collect() == []
+
+
 def test_likelihood_counts_and_sums_over_segmentations(docs, rows, none):
     counts: Counter = Counter()
     for doc_id, text, *_ in rows:
@@ -430,3 +466,20 @@ def test_token_ids_keep_the_mixed_order(spark):
     mixed = tables.materialize(corpus_pipeline.mix_sources(spark, docs, ""), "mixed")
     encoded = tables.materialize(corpus_pipeline.encode_tokens(spark, mixed, ""), "encoded")
     assert [r.doc_id for r in encoded.orderBy("place").collect()] == want
+
+
+def test_pipeline_keeps_the_own_text_of_good_documents(spark, tmp_path):
+    """Made-up documents: good ones, and one for each reason to go."""
+    wrapped = lambda words, width: "\n".join(" ".join(words[i : i + width]) for i in range(0, len(words), width))
+    good = {i: wrapped(sentence(i, 100 + i).split(), 10) for i in range(1, 31)}
+    shared = "this line of some length stands at the end of two documents"
+    nearly_first = good[1].split()
+    nearly_first[50] = "changed"
+    others = {40: wrapped(nearly_first, 13), 41: "spam " * 300, 42: "too short", 43: None, 44: good[2]}
+    texts = good | others | {5: good[5] + "\n" + shared, 6: good[6] + "\n" + shared}
+    rows = [(i, text, "en", "abc"[i % 3], len(text or "")) for i, text in texts.items()]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = bpe.decode(corpus_pipeline.run(spark, str(tmp_path))).collect()
+    assert sorted((r.doc_id, bytes(r.decoded).decode()) for r in found) == sorted((good | {5: texts[5]}).items())
+    assert len({r.place for r in found}) == len(good)
