@@ -431,17 +431,6 @@ union all
 (select 'lowest' as kind, state, avg_freight from m order by avg_freight asc nulls last, state nulls last limit 5)
 """
 
-DELIVERY_TIMES_DAYS_SQL = f"""
-select order_id,
-       {micros_between_sql("order_purchase_timestamp", "order_delivered_customer_date")} / 1e6 / 86400
-         as time_to_deliver_days,
-       {micros_between_sql("order_estimated_delivery_date", "order_delivered_customer_date")} / 1e6 / 86400
-         as diff_estimated_delivery_days
-from order_headers
-where order_purchase_timestamp is not null and order_delivered_customer_date is not null
-  and order_estimated_delivery_date is not null
-"""
-
 DELIVERY_TIME_EXTREMES_SQL = f"""
 with d as (
   select c.customer_state as state,

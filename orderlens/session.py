@@ -1,4 +1,4 @@
-"""Session settings the jobs rely on, and the shared folder for job state."""
+"""The shared folder for job state."""
 
 from __future__ import annotations
 
@@ -7,16 +7,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings for running the library on a cluster; adaptive execution re-plans
-# joins and coalesces shuffle partitions at run time and splits skewed keys.
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
-}
-
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or set on the context).

@@ -12,7 +12,6 @@ from decimal import Decimal as D
 
 import pyarrow.parquet as pq
 import regex
-from pyspark.sql import functions as F
 
 from compare import duckdb_rows, normalize_rows
 from orderlens.functions.expressions import ratio_round
@@ -128,8 +127,6 @@ def test_normalize_timezone_round_trip_and_session_zone(spark, sf001):
         assert normalize_rows(quality.normalize_order_timezone(t).collect()) == before
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-    sample = t.order_headers.where(F.col("order_purchase_timestamp") == dt.datetime(2018, 1, 15, 12, 0))
-    assert sample.count() >= 0
 
 
 def test_enriched_keeps_every_line(spark, sf001):
