@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from orderlens.llm import (
-    bpe, components, lattice_lm, licenses, line_dedup, mixing, ngram_join, quality, rp_forest, segments, suffix_dedup, tables,
+    bpe, components, distances, lattice_lm, licenses, line_dedup, mixing, ngram_join, quality, rp_forest, segments, suffix_dedup, tables,
     token_files,
 )
 
@@ -364,6 +364,19 @@ def test_components_find_links_only_some_pairs_have(spark):
     assert {r.node: r.component for r in found.collect()} == {i: 0 for i in range(12)}
 
 
+def test_distances_of_many_pairs_agree_with_single_ones(monkeypatch):
+    """Made-up lines of all lengths; some letters share their last byte with another."""
+    rng = random.Random(9)
+    monkeypatch.setattr(distances, "CHUNK_CHARS", 5_000)
+    monkeypatch.setattr(distances, "MOST_EDITS", 12)
+    a = ["".join(rng.choice("abc\u0161a\u6f22\U0001f600 ") for _ in range(rng.choice([0, 1, 5, 20, 60, 450]))) for _ in range(1_500)]
+    b = [edited(line, rng.randint(0, min(16, len(line))), rng) if line else "ab" for line in a]
+    edits = np.array([rng.randint(0, 15) for _ in a])
+    expected = [segments.within_edits(x, y, k) for x, y, k in zip(a, b, edits.tolist())]
+    assert distances.each_within_edits(a, b, edits).tolist() == expected and 300 < sum(expected) < 1_200
+    assert distances.each_within_edits(["a" * 60], ["\u0161" * 60], np.array([2])).tolist() == [False]
+
+
 def test_banded_distance_agrees_with_the_whole_table():
     rng = random.Random(5)
     for _ in range(10_000):
