@@ -364,6 +364,19 @@ def test_components_find_links_only_some_pairs_have(spark):
     assert {r.node: r.component for r in found.collect()} == {i: 0 for i in range(12)}
 
 
+def test_components_test_no_pair_twice(spark):
+    """Two buckets without links that share nodes of different ranks."""
+    members = spark.createDataFrame([(0, i) for i in range(12)] + [(1, i) for i in range(5, 20)], "bucket long, node long")
+    tested = Counter()
+
+    def linked(pairs):
+        tested.update((r.a, r.b) for r in pairs.collect())
+        return pairs.where("a = b")
+
+    assert components.connect(members.withColumn("traits", F.lit(0)), F.lit(True), linked).isEmpty()
+    assert tested == Counter({*itertools.combinations(range(12), 2), *itertools.combinations(range(5, 20), 2)})
+
+
 def test_distances_of_many_pairs_agree_with_single_ones(monkeypatch):
     """Made-up lines of all lengths; some letters share their last byte with another."""
     rng = random.Random(9)
