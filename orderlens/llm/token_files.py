@@ -18,7 +18,7 @@ import struct
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -36,8 +36,9 @@ FITTING_SHARE = 95
 RUN_IDS = 1 << 20
 # Words that a task knows before it starts anew, which costs time, never ids.
 KNOWN_WORDS = 1_000_000
-# Characters of the texts whose new words are encoded together.
+# Characters of the texts whose new words are encoded together, and words in each sequence given to the tokenizer.
 GROUP_CHARS = 1_000_000
+SEQUENCE_WORDS = 100
 
 # A word with the white space before it is always split and merged by itself, as
 # white space after another character starts a new pre-token.
@@ -139,9 +140,24 @@ class WordTable:
     def __init__(self, tokenizer: Tokenizer) -> None:
         self.tokenizer = tokenizer
         self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        # A byte-level token has a character for every byte that it stands for.
+        vocabulary = tokenizer.get_vocab()
+        self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+
+    def _encode(self, words: list[str]) -> list[bytes]:
+        """The ids of each word. Words are encoded as sequences, and cut apart again by their bytes."""
+        if not words:
+            return []
+        sequences = [words[i : i + SEQUENCE_WORDS] for i in range(0, len(words), SEQUENCE_WORDS)]
+        found = self.tokenizer.encode_batch_fast(sequences, is_pretokenized=True, add_special_tokens=False)
+        ids = np.concatenate([np.array(e.ids, "<u4") for e in found])
+        reached, ends = np.cumsum(self.sizes[ids]), np.cumsum([len(word.encode()) for word in words])
+        if len(ids) == 0 or reached[-1] != ends[-1]:
+            # The vocabulary lacks some bytes.
+            return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        cuts, data = (4 * np.searchsorted(reached, ends) + 4).tolist(), ids.tobytes()
+        return [data[start:end] for start, end in zip([0, *cuts], cuts)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian 32-bit integers."""
@@ -149,9 +165,15 @@ class WordTable:
             self.known.clear()
         # A text with mixed white space is a single word.
         words = [[text] if MIXED_SPACE.search(text) else SPACED_WORD.findall(text) for text in texts]
-        new = list(set(chain.from_iterable(words)).difference(self.known))
+        every = list(chain.from_iterable(words))
+        found = list(map(self.known.get, every))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        new = list({every[i] for i in missing})
         self.known.update(zip(new, self._encode(new)))
-        return [b"".join(map(self.known.__getitem__, row)) for row in words]
+        for i in missing:
+            found[i] = self.known[every[i]]
+        ids = iter(found)
+        return [b"".join(islice(ids, len(row))) for row in words]
 
 
 @lru_cache(maxsize=1)

@@ -17,6 +17,7 @@ import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 import corpus_pipeline
 from orderlens.llm import (
@@ -137,6 +138,32 @@ def test_token_files_round_trip(docs, rows, none):
     assert token_files.read_token_files(token_files.write_token_files(none)).count() == 0
 
 
+def test_new_words_are_encoded_many_at_a_time():
+    """Each text gets the ids of one pass over it, also by a vocabulary without most bytes; made up for the test."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE), "rb") as f:
+        whole = token_files._tokenizer(f.read())
+    few = Tokenizer(models.BPE({"a": 0, "b": 1, "ab": 2, "\u0120": 3}, [("a", "b")]))
+    few.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    texts = [sentence(21, 3_000), "dogs' don't  é\u0301 漢字。\n\n 😀 <|endoftext|> \x1c x\t", "ab cab\n", "", "xyz", sentence(21, 9)]
+
+    class Counting:
+        def __init__(self, tokenizer):
+            self.get_vocab, self.tokenizer, self.sequences = tokenizer.get_vocab, tokenizer, 0
+
+        def encode_batch_fast(self, sequences, **options):
+            self.sequences += len(sequences)
+            return self.tokenizer.encode_batch_fast(sequences, **options)
+
+    for tokenizer in (whole, few):
+        counting = Counting(tokenizer)
+        table = token_files.WordTable(counting)
+        for _ in range(2):
+            got = [np.frombuffer(ids, "<u4").tolist() for ids in table.encode(texts)]
+            assert got == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        if tokenizer is whole:
+            assert len(table.known) > 2_000 and counting.sequences < 100
+
+
 def test_blocks_hold_outliers_and_slices():
     rng = np.random.default_rng(1)
     ids = rng.integers(0, 90, 5_000).astype(np.uint32)
