@@ -100,6 +100,18 @@ def test_lines_within_their_edits_share_a_bucket_and_nearly_all_letters(spark):
     assert spark.createDataFrame(pairs, f"a {traits}, b {traits}").where(~line_dedup.may_be_linked("a", "b")).isEmpty()
 
 
+def test_near_lines_meet_about_once_however_many_segments_they_share(spark):
+    """Made-up copies of one long line, each with a word of its own in another place."""
+    words = sentence(3, 160).split()
+    lines = [" ".join([*words[: 4 * i], f"changed{i}", *words[4 * i + 1 :]]) for i in range(40)]
+    docs = spark.createDataFrame([(line,) for line in lines], "text string")
+    met = {}
+    for row in segments.lines_to_compare(docs).collect():
+        met.setdefault(row.bucket, set()).add(row.node)
+    pairs = Counter(pair for nodes in met.values() for pair in itertools.combinations(sorted(nodes), 2))
+    assert len(pairs) == 40 * 39 // 2 and sum(pairs.values()) < 3 * len(pairs)
+
+
 def test_bpe_chunks_of_any_text_encode_like_one_pass(spark):
     """Long texts that are hard to cut, each twice, one with a null id; made up for the test."""
     rng = random.Random(7)
