Count the sales cube's orders and buyers without repeating every basket

Symptom: publish_sales_cube held hundreds of MB in each task while counting distinct orders and buyers, which spills once partitions are full.
Evidence: On 0.06 GB one task held up to 344 MB, and 0.7 million baskets became 8.9 million shuffled rows, as each basket was repeated for 8 subtotals and again for each distinct count.
Fix: Sorted rows are marked where an order or buyer first appears in a subtotal. Marks add up, so only the finished cells are repeated for subtotals.
Effect: at 1 GB of input CPU 827 -> 406 s, shuffle 3.55 -> 1.75 GB, spill 2.22 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 44 -> 7 s, peak JVM execution memory of a task 956 -> 454 MB; at 6 GB of input CPU 3671 -> 1202 s, shuffle 21.27 -> 11.47 GB, spill 14.93 -> 0.00 GB, read 2.18 -> 2.18 GB, longest task 76 -> 13 s, peak JVM execution memory of a task 1040 -> 806 MB; with hot keys, at 1 GB of input CPU 745 -> 387 s, shuffle 3.54 -> 1.75 GB, spill 2.23 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 38 -> 7 s, peak JVM execution memory of a task 956 -> 454 MB.

@@ -138,14 +138,36 @@ def allocate_payments_to_lines(t: OrderTables, target_dir: str | None = None) ->
     return _written(parts, f"{target}/allocated")
 
 
+def _mark_firsts(rows: DataFrame, key: str, names: list[str], mark: str) -> DataFrame:
+    """Add a column ``<mark>_<grouping id>`` per subtotal of ``names``, which is true on one row of each ``key`` in each of its cells.
+
+    Counting true marks counts distinct keys, and such counts add up over finer cells. Sorting a
+    key's rows by each rotation of three names or fewer puts the rows of every cell side by side.
+    """
+    bits = {name: 1 << i for i, name in enumerate(reversed(names))}
+    for turn in range(len(names)):
+        turned = names[turn:] + names[:turn]
+        in_order = Window.partitionBy(key).orderBy(*turned)
+        before = {f"{name}_before": F.lag(name).over(in_order) for name in names}
+        rows = rows.withColumns({"place": F.row_number().over(in_order), **before})
+        first, marks = F.col("place") == 1, {}
+        for used in range(len(names) + 1):
+            if used:
+                name = turned[used - 1]
+                first = first | ~F.col(f"{name}_before").eqNullSafe(F.col(name))
+            marks[f"{mark}_{sum(bits[n] for n in turned[used:])}"] = F.col(key).isNotNull() & first
+        rows = rows.withColumns({c: m for c, m in marks.items() if c not in rows.columns}).drop("place", *before)
+    return rows
+
+
 @table_job
-def publish_sales_cube(t: OrderTables, target_dir: str | None = None) -> DataFrame:
-    """Write orders, buyers, lines and revenue by purchase month, buyer state and category, with all subtotals.
+def sales_cube(t: OrderTables) -> DataFrame:
+    """Orders, buyers, lines and revenue by purchase month, buyer state and category, with all subtotals.
 
     ``grouped_by`` names the dimensions of a row; null in one of them stands for an unknown
     value, and in others for all values. Lines are first brought to one row per order and category.
+    Only the cells of the finest grouping are repeated for each subtotal, not the orders in them.
     """
-    target = target_dir or fresh_work_dir(t.spark, "sales_cube")
     names = ["month", "state", "category"]
     orders = dated_orders(t).select("order_id", "customer_id", month_start("order_purchase_timestamp").alias("month"))
     buyers = t.customers.select("customer_id", "customer_unique_id", F.col("customer_state").alias("state"))
@@ -154,15 +176,35 @@ def publish_sales_cube(t: OrderTables, target_dir: str | None = None) -> DataFra
     baskets = t.order_items.join(products, "product_id", "left").groupBy("order_id", "category").agg(
         count.alias("n"), F.sum("price").alias("value")
     )
-    cube = baskets.join(orders.join(buyers, "customer_id", "left"), "order_id").cube(*names).agg(
+    # Every basket of an order meets each of its header rows, so both sides can be marked while they are narrow.
+    placed = _mark_firsts(orders.join(buyers, "customer_id", "left"), "order_id", names[:2], "header")
+    sold = _mark_firsts(baskets, "order_id", names[2:], "basket").join(placed, "order_id")
+    groupings = range(2 ** len(names))
+    sums = [F.sum("n").alias("n"), F.sum("value").alias("value")]
+    bought = sold.groupBy("customer_unique_id", *names).agg(
+        *sums, *[F.count_if(F.col(f"header_{g >> 1}") & F.col(f"basket_{g & 1}")).alias(f"orders_{g}") for g in groupings]
+    )
+    cells = _mark_firsts(bought, "customer_unique_id", names, "buyers").groupBy(*names).agg(
+        *sums,
+        *[F.sum(f"orders_{g}").alias(f"orders_{g}") for g in groupings],
+        *[F.count_if(f"buyers_{g}").alias(f"buyers_{g}") for g in groupings],
+    )
+    counted = lambda what: F.coalesce(*[F.when(F.grouping_id() == g, F.sum(f"{what}_{g}")) for g in groupings]).alias(what)
+    cube = cells.cube(*names).agg(
         F.concat_ws(",", *[F.when(F.grouping(c) == 0, c) for c in names]).alias("grouped_by"),
-        F.count_distinct("order_id").alias("orders"),
-        F.count_distinct("customer_unique_id").alias("buyers"),
+        counted("orders"),
+        counted("buyers"),
         F.sum("n").alias("lines"),
         F.sum("value").cast(MONEY).alias("revenue"),
     )
     label = F.when(F.col("grouped_by") == "", "total").otherwise(F.col("grouped_by")).alias("grouped_by")
-    return _written(cube.select(label, *names, "orders", "buyers", "lines", "revenue"), target)
+    return cube.select(label, *names, "orders", "buyers", "lines", "revenue")
+
+
+@table_job
+def publish_sales_cube(t: OrderTables, target_dir: str | None = None) -> DataFrame:
+    """Write the :func:`sales_cube` for dashboards."""
+    return _written(sales_cube(t), target_dir or fresh_work_dir(t.spark, "sales_cube"))
 
 
 @table_job

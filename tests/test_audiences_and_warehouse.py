@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import tempfile
 from decimal import Decimal as D
 
@@ -139,6 +140,45 @@ def test_allocated_parts_add_up_to_the_payment(spark):
     assert [r.order_id for r in spark.read.parquet(f"{target}/without_lines").collect()] == [3]
 
 
+def test_cube_counts_keys_once_in_every_cell(spark):
+    """Repeated orders, customers and lines, null keys and unknown values, against sets of keys per cell."""
+    orders = [(1, 1, 1), (1, 2, 2), (2, 1, 1), (2, 1, 1), (3, 3, 2), (4, 4, 1), (5, 99, 1), (6, None, 3), (None, 1, 1), (7, 5, None), (8, 2, 3)]
+    buyers = [(1, "a", "SP"), (2, "a", "RJ"), (3, "b", None), (3, "b", None), (4, None, "SP"), (5, "c", "SP")]
+    products = [(1, "toys"), (2, "art"), (3, None)]
+    items = [(1, 1), (1, 2), (1, 1), (2, 1), (2, 3), (3, 2), (3, 8), (4, 1), (5, 2), (6, 1), (7, 1), (None, 1), (8, 1), (8, None), (9, 1)]
+    tables = OrderTables.from_frames(
+        spark,
+        order_headers=spark.createDataFrame([(o, c, "sent", m and day(f"2018-0{m}-05 10:00"), None, None) for o, c, m in orders], ORDER),
+        customers=spark.createDataFrame([(c, u, "1", "x", s) for c, u, s in buyers], CUSTOMER),
+        products=spark.createDataFrame(products, "product_id bigint, product_category_name string"),
+        order_items=spark.createDataFrame([(o, n, p, 1, D("1.50"), None) for n, (o, p) in enumerate(items)], ITEM),
+    )
+    lines = [
+        ((m, s, dict(products).get(p)), o, u)
+        for o, p in items for h, c, m in orders if o is not None and o == h and m
+        for u, s in [b[1:] for b in buyers if b[0] == c] or [(None, None)]
+    ]
+    want = set()
+    names = ("month", "state", "category")
+    for used in itertools.product((True, False), repeat=3):
+        cells: dict[tuple, list] = {}
+        for cell, *keys in lines:
+            cells.setdefault(tuple(v if u else None for v, u in zip(cell, used)), []).append(keys)
+        label = ",".join(n for n, u in zip(names, used) if u) or "total"
+        want |= {(label, *k, len({o for o, _ in v}), len({u for _, u in v} - {None}), len(v), len(v) * D("1.50")) for k, v in cells.items()}
+    found = [(r[0], r.month and r.month.month, *r[2:]) for r in warehouse.publish_sales_cube(tables).collect()]
+    assert len(found) == len(want) and set(found) == want
+    none_sold = OrderTables.from_frames(
+        spark, order_headers=tables.order_headers.limit(0), customers=tables.customers, products=tables.products, order_items=tables.order_items
+    )
+    # Where nothing was sold there is no total either.
+    assert warehouse.publish_sales_cube(none_sold).count() == 0
+    # Rows are repeated for the subtotals once, when they are one per cell, and not again to count distinct keys.
+    plan = warehouse.sales_cube(tables)._jdf.queryExecution().optimizedPlan().toString()
+    below = plan[plan.index("Expand") :].splitlines()[1]
+    assert plan.count("Expand") == 1 and "Aggregate [month" in below
+
+
 def test_events_come_from_the_feed_or_the_snapshot(spark):
     """Events made up for the test."""
     at, later = day("2018-03-01 10:00"), day("2018-03-02 10:00")
