Find stays in a status with one shuffle of the feed, and take means from the percentile pass

Symptom: status_dwell_times shuffled several times as much as it read.
Evidence: On 0.02 GB it wrote 53 MB of shuffle data and read 86. All events were shuffled twice, to merge copies and to order them, and the stays were worked out three times.
Fix: Sorting an order's events by time of receipt last puts copies side by side, where they count as repeated statuses, so they need no grouping. The mean comes from the pass that counts values for the percentiles.
Effect: at 1 GB of input CPU 203 -> 155 s, shuffle 0.51 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 118 -> 118 MB; at 6 GB of input CPU 583 -> 430 s, shuffle 2.98 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 370 -> 302 MB; with hot keys, at 1 GB of input CPU 225 -> 192 s, shuffle 0.47 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 235 -> 168 MB.

@@ -25,24 +25,26 @@ def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
 
 
 def exact_percentiles(
-    df: DataFrame, keys: Sequence[str], value: str, fractions: Sequence[float], names: Sequence[str], width: float
+    df: DataFrame, keys: Sequence[str], value: str, fractions: Sequence[float], names: Sequence[str], width: float, mean: str | None = None
 ) -> DataFrame:
     """Per group of ``keys``: ``n`` and, for each fraction, the linearly interpolated percentile.
 
     For n sorted values v0..v(n-1) and fraction q the result interpolates
     between v[floor(q(n-1))] and the next value, as the exact ``percentile``.
     Null values are ignored. ``width`` is the size of the counting intervals; it
-    affects the work only, not the result.
+    affects the work only, not the result. ``mean`` names a column for the group's mean,
+    which comes from the same counting pass.
     """
     keys = list(keys)
     v = F.col(value).cast("double")
     vals = df.where(v.isNotNull()).select(*keys, v.alias("v"), F.floor(v / F.lit(width)).alias("interval"))
-    counts = vals.groupBy(*keys, "interval").agg(F.count(F.lit(1)).alias("count"))
+    counts = vals.groupBy(*keys, "interval").agg(F.count(F.lit(1)).alias("count"), F.sum("v").alias("sum"))
     upto = Window.partitionBy(*keys).orderBy("interval").rowsBetween(Window.unboundedPreceding, 0)
     placed = counts.select(
         *keys,
         "interval",
         F.sum("count").over(Window.partitionBy(*keys)).alias("n"),
+        F.sum("sum").over(Window.partitionBy(*keys)).alias("total"),
         (F.sum("count").over(upto) - F.col("count")).alias("first"),
         F.sum("count").over(upto).alias("end"),
     )
@@ -54,14 +56,15 @@ def exact_percentiles(
     for r in low + high:
         needed = needed | holds(r)
     inside = _join_null_safe(vals, placed.where(needed).drop("end"), [*keys, "interval"])
-    same = inside.groupBy(*keys, "interval", "n", "first", "v").agg(F.count(F.lit(1)).alias("count"))
+    same = inside.groupBy(*keys, "interval", "n", "first", "v").agg(F.count(F.lit(1)).alias("count"), F.max("total").alias("total"))
     upto = Window.partitionBy(*keys, "interval").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
     end = F.col("first") + F.sum("count").over(upto)
-    ranked = same.select(*keys, "n", "v", (end - F.col("count")).alias("first"), end.alias("end"))
+    ranked = same.select(*keys, "n", "total", "v", (end - F.col("count")).alias("first"), end.alias("end"))
     at = lambda r: F.max(F.when(holds(r), F.col("v")))
     ends = [at(r).alias(f"{side}{i}") for side, ranks in (("lo", low), ("hi", high)) for i, r in enumerate(ranks)]
-    found = ranked.groupBy(*keys, "n").agg(*ends)
-    return found.select(*keys, "n", *[
+    found = ranked.groupBy(*keys, "n").agg(F.max("total").alias("total"), *ends)
+    means = [(F.col("total") / F.col("n")).alias(mean)] if mean else []
+    return found.select(*keys, "n", *means, *[
         (F.col(f"lo{i}") + (p - r) * (F.col(f"hi{i}") - F.col(f"lo{i}"))).alias(name)
         for i, (p, r, name) in enumerate(zip(pos, low, names))
     ])

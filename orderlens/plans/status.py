@@ -101,26 +101,26 @@ def status_stays(events: DataFrame) -> DataFrame:
     Consecutive events of one status are one stay, which takes the source system of its
     first event. Events without a time cannot be placed and are left out.
     """
-    first = F.min(F.struct("received_at", "source_system")).alias("first")
-    known = events.where("status_time IS NOT NULL").groupBy(*EVENT_KEY).agg(first)
-    in_order = Window.partitionBy("order_id").orderBy("status_time", "order_status")
-    before = F.lag(F.struct("order_status")).over(in_order)
-    begins = known.withColumn("before", before).where("before IS NULL OR NOT before.order_status <=> order_status")
+    # Copies of an event stand side by side, earliest received first, so all but that one repeat the status before them.
+    in_order = Window.partitionBy("order_id").orderBy("status_time", "order_status", "received_at", "source_system")
+    placed = events.where("status_time IS NOT NULL").select(
+        *EVENT_KEY, "source_system", "received_at", F.row_number().over(in_order).alias("place"), F.lag("order_status").over(in_order).alias("before")
+    )
+    begins = placed.where("place = 1 OR NOT before <=> order_status")
     stays = begins.withColumn("until", F.lead("status_time").over(in_order)).where("until IS NOT NULL")
     hours = elapsed_seconds("status_time", "until").cast("double") / 3600
-    return stays.select("first.source_system", "order_status", hours.alias("hours"))
+    return stays.select("source_system", "order_status", hours.alias("hours"))
 
 
 @table_job
 def status_dwell_times(t: OrderTables) -> DataFrame:
     """Mean, median and 90th percentile of the hours orders stay in a status, per source system."""
     keys = ["source_system", "order_status"]
-    stays = status_stays(t.order_status_log)
-    ranks = exact_percentiles(stays, keys, "hours", [0.5, 0.9], ["p50_hours", "p90_hours"], width=1 / 60)
-    ranks = ranks.select(F.struct(*keys).alias("k"), "p50_hours", "p90_hours")
-    means = stays.groupBy(*keys).agg(F.count(F.lit(1)).alias("stays"), F.avg("hours").alias("mean_hours"))
-    joined = means.join(ranks, F.struct(*keys).eqNullSafe(F.col("k")))
-    return joined.select(*keys, "stays", "mean_hours", "p50_hours", "p90_hours").orderBy(*[asc_nulls_last(k) for k in keys])
+    found = exact_percentiles(
+        status_stays(t.order_status_log), keys, "hours", [0.5, 0.9], ["p50_hours", "p90_hours"], width=1 / 60, mean="mean_hours"
+    )
+    columns = found.select(*keys, F.col("n").alias("stays"), "mean_hours", "p50_hours", "p90_hours")
+    return columns.orderBy(*[asc_nulls_last(k) for k in keys])
 
 
 # DuckDB statements over the raw tables stating what some of these analyses return.

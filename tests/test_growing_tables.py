@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from compare import normalize_rows
 from orderlens.operators.quantiles import exact_percentiles
 from orderlens.plans import publish, revenue
-from orderlens.plans.status import latest_status
+from orderlens.plans.status import latest_status, status_stays
 from orderlens.sources.tables import OrderTables, load_tables
 from orderlens.streaming import status_feed
 
@@ -61,6 +62,21 @@ def test_exact_percentiles_of_large_groups(spark):
     assert normalize_rows(got.collect()) == normalize_rows(want.collect())
 
 
+def test_stays_take_one_shuffle_of_the_feed(spark):
+    """Copies, ties, null statuses, sources and order ids, and events without a time. Events made up for the test."""
+    rows = [
+        (1, "created", 1, "erp", 5), (1, "created", 1, "checkout", 3), (1, "created", 2, "app", 2), (1, "shipped", 4, None, 4), (1, "shipped", 4, "erp", 4),
+        (1, None, 4, "erp", 9), (1, None, 4, "app", None), (1, "created", 7, "erp", 7), (1, "created", None, "erp", 7),
+        (None, "created", 1, "erp", 1), (None, "shipped", 3, "erp", 3), (2, "created", 1, "erp", 1), (2, "created", 1, "erp", 1),
+    ]
+    clock = lambda hour: hour and dt.datetime(2018, 3, 1, hour)
+    schema = "order_id long, order_status string, status_time timestamp_ntz, source_system string, received_at timestamp_ntz"
+    stays = status_stays(spark.createDataFrame([(o, s, clock(t), src, clock(r)) for o, s, t, src, r in rows], schema))
+    found = sorted(map(tuple, stays.collect()), key=str)
+    assert found == sorted([("checkout", "created", 3.0), ("app", None, 0.0), (None, "shipped", 3.0), ("erp", "created", 2.0)], key=str)
+    assert stays._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange hashpartitioning") == 1
+
+
 def test_streams_show_the_earliest_copy_however_late_it_arrives(spark):
     """Three micro-batches and a restart; the earliest copy of the first event comes second. Events made up for the test."""
     feed, work = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
